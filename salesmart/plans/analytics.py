@@ -27,7 +27,7 @@ from salesmart.sources.star import Star
 KEY = "salesorderdatekey"
 MONTH_COLUMNS = ("jan_sales", "feb_sales", "mar_sales", "apr_sales", "may_sales", "june_sales",
                  "july_sales", "aug_sales", "sep_sales", "oct_sales", "nov_sales", "dec_sales")
-ZERO = F.lit(Decimal("0.00"))
+ZERO = Decimal("0.00")
 
 
 def _decoded(fact: DataFrame, *columns: str) -> DataFrame:
@@ -385,7 +385,7 @@ def category_month_pivot(star: Star) -> DataFrame:
                .groupBy("productkey", "sales_month")
                .agg(F.sum("salestotal").alias("s")))
     joined = join_on_key(per_key, star.product, "productkey", ["category"])
-    cells = [F.coalesce(F.sum(F.when(F.col("sales_month") == i + 1, F.col("s"))), ZERO)
+    cells = [F.coalesce(F.sum(F.when(F.col("sales_month") == i + 1, F.col("s"))), F.lit(ZERO))
              .cast("decimal(28,2)").alias(name) for i, name in enumerate(MONTH_COLUMNS)]
     return joined.groupBy("category").agg(*cells).orderBy(F.col("category").asc_nulls_last())
 
