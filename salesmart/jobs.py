@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, lookups, reports
-from salesmart.sources.star import load_star
+from salesmart import mart
+from salesmart.plans import analytics, lookups, quality, reports
+from salesmart.session import work_root
+from salesmart.sinks.tables import ensure_namespace
+from salesmart.sources.star import load_star, star_row_counts
 
 
 def _star(spark: SparkSession, source: str):
@@ -162,3 +165,91 @@ def run_category_year_country_sales(spark: SparkSession, source: str) -> DataFra
 
 def run_category_year_country_sales_all(spark: SparkSession, source: str) -> DataFrame:
     return analytics.category_year_country_sales(_star(spark, source), match_all=True)
+
+
+# Loading and data quality.
+
+def run_load_sales_star(spark: SparkSession, source: str) -> DataFrame:
+    return star_row_counts(_star(spark, source))
+
+
+def run_quarantine_invalid_date_keys(spark: SparkSession, source: str) -> DataFrame:
+    return quality.quarantine_invalid_date_keys(_star(spark, source))
+
+
+def run_dedupe_fact_lines(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dedupe_fact_lines(_star(spark, source))
+
+
+def run_conform_products(spark: SparkSession, source: str) -> DataFrame:
+    return quality.conform_products(_star(spark, source))
+
+
+def run_conform_customers(spark: SparkSession, source: str) -> DataFrame:
+    return quality.conform_customers(_star(spark, source))
+
+
+def run_referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.referential_integrity_report(_star(spark, source))
+
+
+def run_facts_without_dimension_match(spark: SparkSession, source: str) -> DataFrame:
+    return quality.facts_without_dimension_match(_star(spark, source))
+
+
+def run_column_profile(spark: SparkSession, source: str) -> DataFrame:
+    return quality.column_profile(_star(spark, source))
+
+
+def run_duplicate_dimension_keys(spark: SparkSession, source: str) -> DataFrame:
+    return quality.duplicate_dimension_keys(_star(spark, source))
+
+
+def run_namesake_customers(spark: SparkSession, source: str) -> DataFrame:
+    return quality.namesake_customers(_star(spark, source))
+
+
+def run_arrival_delay_profile(spark: SparkSession, source: str) -> DataFrame:
+    return quality.arrival_delay_profile(_star(spark, source))
+
+
+# The mart. Each run stores its tables under a new folder below the session's
+# checkpoint folder, so one run never hands back another input's tables.
+
+def run_ensure_reporting_namespace(spark: SparkSession, source: str) -> DataFrame:
+    return mart.ensure_reporting_namespace(spark, source, work_root(spark, "mart"))
+
+
+def run_build_sales_mart(spark: SparkSession, source: str) -> DataFrame:
+    return mart.build_sales_mart(spark, _star(spark, source), work_root(spark, "mart"))
+
+
+def run_resume_sales_mart(spark: SparkSession, source: str) -> DataFrame:
+    return mart.resume_sales_mart(spark, _star(spark, source), work_root(spark, "mart"))
+
+
+def _store_one(spark: SparkSession, source: str, rows, name: str) -> DataFrame:
+    root = work_root(spark, "mart")
+    ensure_namespace(spark, root, mart.DEFAULT_NAMESPACE)
+    return mart.store_mart_table(_star(spark, source), rows, root, mart.DEFAULT_NAMESPACE, name)[1]
+
+
+def run_mart_month_over_month_sales(spark: SparkSession, source: str) -> DataFrame:
+    return _store_one(spark, source, mart.month_over_month_sales, mart.MartTables.month_over_month)
+
+
+def run_mart_avg_sales_per_weekday_per_category(spark: SparkSession, source: str) -> DataFrame:
+    return _store_one(spark, source, mart.avg_sales_per_weekday_per_category, mart.MartTables.weekday_average)
+
+
+def run_mart_percentage_contribution(spark: SparkSession, source: str) -> DataFrame:
+    return _store_one(spark, source, mart.percentage_contribution, mart.MartTables.contribution)
+
+
+def run_mart_orders_in_three_diff_years(spark: SparkSession, source: str) -> DataFrame:
+    return _store_one(spark, source, mart.orders_in_three_diff_years, mart.MartTables.multi_year)
+
+
+def run_store_report_if_absent(spark: SparkSession, source: str) -> DataFrame:
+    """Store the top product of each year as table top_product_per_year, if absent."""
+    return _store_one(spark, source, analytics.top_product_per_year, "top_product_per_year")

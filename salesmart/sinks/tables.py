@@ -78,10 +78,24 @@ def table_state(spark: SparkSession, table: StoredTable) -> str:
     return "absent"
 
 
+def _catalog_location(spark: SparkSession, qualified: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
 def _register(spark: SparkSession, table: StoredTable, data_folder: str) -> None:
+    """Point the catalog entry ``namespace.table`` at the committed folder."""
+    qualified = f"`{table.namespace}`.`{table.name}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.namespace}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{table.namespace}`.`{table.name}` "
-              f"USING parquet LOCATION '{data_folder}'")
+    if not spark.catalog.tableExists(f"{table.namespace}.{table.name}"):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{data_folder}'")
+        return
+    location = _catalog_location(spark, qualified) or ""
+    if location.rstrip("/").removeprefix("file:") != data_folder.rstrip("/").removeprefix("file:"):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{data_folder}'")
+        spark.sql(f"REFRESH TABLE {qualified}")
 
 
 def read_stored(spark: SparkSession, table: StoredTable) -> DataFrame:

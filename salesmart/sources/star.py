@@ -173,3 +173,8 @@ def star_row_counts(star: Star) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Row counts of the four tables in SQL, for checking star_row_counts.
+STAR_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in STAR_TABLES)
