@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import mart
-from salesmart.plans import analytics, lookups, quality, reports
+from salesmart.plans import analytics, approximate, baskets, customers, forecast, lookups, quality, reports, summaries
 from salesmart.session import work_root
-from salesmart.sinks.tables import ensure_namespace
-from salesmart.sources.star import load_star, star_row_counts
+from salesmart.sinks.tables import ensure_namespace, write_if_absent
+from salesmart.sources import calendar
+from salesmart.sources.star import FACT, load_star, read_table, star_row_counts
 
 
 def _star(spark: SparkSession, source: str):
@@ -253,3 +254,81 @@ def run_mart_orders_in_three_diff_years(spark: SparkSession, source: str) -> Dat
 def run_store_report_if_absent(spark: SparkSession, source: str) -> DataFrame:
     """Store the top product of each year as table top_product_per_year, if absent."""
     return _store_one(spark, source, analytics.top_product_per_year, "top_product_per_year")
+
+
+# Summaries, customers, baskets, approximations and the forecast.
+
+def run_order_summary(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.order_summary(_star(spark, source))
+
+
+def run_product_totals_by_key(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.product_totals_by_key(_star(spark, source))
+
+
+def run_running_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.running_monthly_sales(_star(spark, source))
+
+
+def run_sales_by_country_month(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.sales_by_country_month(_star(spark, source))
+
+
+def run_sales_rollup_category_year(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.sales_rollup_category_year(_star(spark, source))
+
+
+def run_category_year_over_year(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.category_year_over_year(_star(spark, source))
+
+
+def run_customer_first_last_order(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_first_last_order(_star(spark, source))
+
+
+def run_cohort_retention_by_year(spark: SparkSession, source: str) -> DataFrame:
+    return customers.cohort_retention_by_year(_star(spark, source))
+
+
+def run_customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_rfm_scores(_star(spark, source))
+
+
+def run_customer_segments(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_segments(_star(spark, source))
+
+
+def run_product_pair_affinity(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.product_pair_affinity(_star(spark, source))
+
+
+def run_frequent_product_sets(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.frequent_sets(_star(spark, source))
+
+
+def run_approx_distinct_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_month(_star(spark, source))
+
+
+def run_approx_distinct_orders_by_category(spark: SparkSession, source: str) -> DataFrame:
+    return approximate.approx_distinct_orders_by_category(_star(spark, source))
+
+
+def run_approx_line_total_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return approximate.approx_line_total_quantiles(_star(spark, source))
+
+
+def run_heavy_hitter_products(spark: SparkSession, source: str) -> DataFrame:
+    return approximate.heavy_hitter_products(_star(spark, source))
+
+
+def run_monthly_category_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return forecast.monthly_category_sales_forecast(_star(spark, source))
+
+
+def run_generate_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Generate the calendar from the fact's order dates and store it as table dimdate."""
+    root = work_root(spark, "calendar")
+    ensure_namespace(spark, root, "star")
+    rows = calendar.generate_calendar(read_table(spark, FACT, source))
+    return write_if_absent(rows, root, "star", "dimdate")[1]
