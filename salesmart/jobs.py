@@ -9,13 +9,16 @@ others. Jobs that store tables write under :func:`salesmart.session.work_root`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart import mart
 from salesmart.plans import analytics, approximate, baskets, customers, forecast, lookups, quality, reports, summaries
 from salesmart.session import work_root
+from salesmart.sinks import incremental, partitioned
 from salesmart.sinks.tables import ensure_namespace, write_if_absent
-from salesmart.sources import calendar
-from salesmart.sources.star import FACT, load_star, read_table, star_row_counts
+from salesmart.sources import calendar, order_tables
+from salesmart.sources.star import FACT, FACT_SCHEMA, load_star, read_table, star_row_counts, table_path
+from salesmart.streaming import daily, ingest
 
 
 def _star(spark: SparkSession, source: str):
@@ -332,3 +335,46 @@ def run_generate_calendar(spark: SparkSession, source: str) -> DataFrame:
     ensure_namespace(spark, root, "star")
     rows = calendar.generate_calendar(read_table(spark, FACT, source))
     return write_if_absent(rows, root, "star", "dimdate")[1]
+
+
+# Loading the warehouse: building the star, partitioned and incremental loads, streams.
+
+def run_build_star_from_order_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Shape the order tables under ``source`` into the star and store its four tables."""
+    root = work_root(spark, "star")
+    ensure_namespace(spark, root, "star")
+    built = order_tables.star_from_order_tables(spark, order_tables.read_order_tables(spark, source))
+    stored = {name: write_if_absent(df, root, "star", name)[1] for name, df in built.tables().items()}
+    return mart.row_counts(stored)
+
+
+def run_write_fact_partitioned_by_month(spark: SparkSession, source: str) -> DataFrame:
+    path = f"{work_root(spark, 'fact-by-month')}/factsalesorder"
+    partitioned.write_by_month(read_table(spark, FACT, source), path)
+    return partitioned.partition_counts(spark, path)
+
+
+def run_incremental_fact_load(spark: SparkSession, source: str, loads: int = 3) -> DataFrame:
+    """Load the fact in ``loads`` arrival-time slices, the last one past the latest arrival."""
+    fact = read_table(spark, FACT, source)
+    first, last = fact.agg(F.min("loadedat"), F.max("loadedat")).first()
+    path = f"{work_root(spark, 'incremental')}/factsalesorder"
+    if first is not None:
+        step = (last - first) / loads
+        for i in range(1, loads + 1):
+            incremental.load_increment(fact, path, last if i == loads else first + step * i)
+    return incremental.read_loaded(spark, path, FACT_SCHEMA)
+
+
+def run_stream_fact_ingest(spark: SparkSession, source: str) -> DataFrame:
+    root = work_root(spark, "ingest")
+    stream = ingest.read_fact_stream(spark, table_path(spark, source, FACT))
+    ingest.start_ingest(stream, f"{root}/factsalesorder", f"{root}/_checkpoint").awaitTermination()
+    return ingest.read_ingested(spark, f"{root}/factsalesorder")
+
+
+def run_stream_daily_sales_with_cutoff(spark: SparkSession, source: str) -> DataFrame:
+    root = work_root(spark, "daily")
+    stream = ingest.read_fact_stream(spark, table_path(spark, source, FACT))
+    daily.start_daily_sales(stream, f"{root}/daily_partials", f"{root}/_checkpoint").awaitTermination()
+    return daily.daily_sales(spark, f"{root}/daily_partials")

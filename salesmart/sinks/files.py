@@ -70,3 +70,8 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     fs, p = _fs_path(spark, source)
     _, q = _fs_path(spark, target)
     return bool(fs.rename(p, q))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
