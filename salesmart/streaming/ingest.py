@@ -30,7 +30,7 @@ def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     source only watches folders and patterns, so a file is watched as a
     pattern matching just itself.
     """
-    if not files.is_dir(spark, path):
+    if files.exists(spark, path) and not files.is_dir(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(FACT_SCHEMA)
     if max_files_per_trigger is not None:
