@@ -412,21 +412,36 @@ def category_year_country_sales(star: Star, category: str = "Road Bikes", year:
 
     The default keeps the original filter, where AND binds tighter than OR and
     the country is spelt as the original spells it; ``match_all=True`` needs
-    all three to match. The fact is first summed per (product, customer, year)
-    so the two dimension joins run on aggregated rows. Sorted by total, nulls
-    last.
+    all three to match. Sorted by total, nulls last.
+
+    A filter spanning three tables cannot reach any scan, so the lines are
+    taken in two disjoint branches that each filter early: lines of the year's
+    calendar days and the category's products, and lines of the country's
+    customers that the first branch does not hold. Each joined row is tested
+    as the single four-way join would test it, so repeated dimension keys
+    count as they would there.
     """
-    lines = join_calendar(star.fact.select(KEY, "productkey", "customerkey", "salestotal")
-                          .where(F.col("productkey").isNotNull() & F.col("customerkey").isNotNull()),
-                          star.date, ["year"])
-    per_key = lines.groupBy("productkey", "customerkey", "year").agg(F.sum("salestotal").alias("s"))
-    joined = join_on_key(per_key, star.product, "productkey", ["category"])
-    joined = join_on_key(joined, star.customer, "customerkey", ["countryregion"])
+    fact = (star.fact.select(KEY, "productkey", "customerkey", "salestotal")
+            .where(F.col("productkey").isNotNull() & F.col("customerkey").isNotNull()))
+    products = star.product.select("productkey", "category")
+    customers = star.customer.select("customerkey", "countryregion")
     on_category = (F.col("category") == category) & (F.col("year") == year)
     on_country = F.col("countryregion") == country
-    keep = (on_category & on_country) if match_all else (on_category | on_country)
-    return (joined.where(keep)
-            .groupBy("category", "year", "countryregion")
+
+    in_year = join_calendar(fact, star.date.where(F.col("year") == year), ["year"])
+    first = (join_on_key(in_year, products.where(F.col("category") == category), "productkey", ["category"])
+             .groupBy("customerkey", "category", "year").agg(F.sum("salestotal").alias("s")))
+    first = join_on_key(first, customers, "customerkey", ["countryregion"])
+    if match_all:
+        lines = first.where(on_country)
+    else:
+        of_country = join_on_key(fact, customers.where(on_country), "customerkey", ["countryregion"])
+        second = join_calendar(of_country, star.date, ["year"])
+        second = (join_on_key(second, products, "productkey", ["category"])
+                  .where(~F.coalesce(on_category, F.lit(False)))
+                  .groupBy("category", "year", "countryregion").agg(F.sum("salestotal").alias("s")))
+        lines = first.select("category", "year", "countryregion", "s").unionByName(second)
+    return (lines.groupBy("category", "year", "countryregion")
             .agg(F.sum("s").cast("decimal(28,2)").alias("total_sales"))
             .orderBy(F.col("total_sales").asc_nulls_last()))
 
