@@ -93,22 +93,6 @@ GROUP BY c.cohort_year, y.activity_year, s.cohort_size
 
 # --- recency, frequency and money --------------------------------------------------------------
 
-def _rank_counts(values: DataFrame, column: str, key: Column) -> DataFrame:
-    """For each distinct value of ``column``: customers with a strictly smaller and a strictly
-    larger value, and the number of customers, from a running count over the value histogram.
-
-    ``key`` maps the value to an integral key in the same order.
-    """
-    hist = (values.groupBy(column).agg(F.count(F.lit(1)).alias("_k"))
-            .withColumn("_key", key))
-    ranked = running_sum(hist, [], "_key", "_k", "_upto", group_total="_all")
-    return ranked.select(
-        column,
-        (F.col("_upto") - F.col("_k")).alias(f"_{column}_below"),
-        (F.col("_all") - F.col("_upto")).alias(f"_{column}_above"),
-        F.col("_all").alias(f"_{column}_n"))
-
-
 def _score(count: Column, n: Column) -> Column:
     """1 + floor(5 x count / n): five bands of equal share, equal values equal scores."""
     return (F.lit(1) + F.floor(F.lit(5) * count / n)).cast("int")
@@ -123,6 +107,11 @@ def customer_rfm_scores(star: Star, as_of: dt.date | str = dt.date(2026, 1, 1))
     customers, r_score = 1 + floor(5 x (customers with larger days_since) / n),
     and f_score and m_score use customers with smaller order_count and
     monetary, so more recent, frequent and valuable customers score higher.
+
+    The three measures are stacked into one histogram of (measure, value)
+    counts, and one blocked running count over it gives, for every value, the
+    customers below and above it; one join takes the scores back to the
+    customers. No step sees all customers in one task.
     """
     as_of_date = F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
     per_customer = (_dated(star.fact)
@@ -132,16 +121,28 @@ def customer_rfm_scores(star: Star, as_of: dt.date | str = dt.date(2026, 1, 1))
                         F.count_distinct("salesorderkey").alias("order_count"),
                         F.coalesce(F.sum("salestotal"), F.lit(ZERO)).cast("decimal(28,2)").alias("monetary"))
                     .withColumn("days_since", F.datediff(as_of_date, F.col("last_order_date"))))
-    recency = _rank_counts(per_customer, "days_since", F.col("days_since").cast("long"))
-    frequency = _rank_counts(per_customer, "order_count", F.col("order_count"))
-    money = _rank_counts(per_customer, "monetary", (F.col("monetary") * 100).cast("long"))
-    scored = (per_customer.join(recency, "days_since").join(frequency, "order_count").join(money, "monetary"))
-    return scored.select(
-        "customerkey", "last_order_date", F.col("days_since").cast("int").alias("days_since"),
-        "order_count", "monetary",
-        _score(F.col("_days_since_above"), F.col("_days_since_n")).alias("r_score"),
-        _score(F.col("_order_count_below"), F.col("_order_count_n")).alias("f_score"),
-        _score(F.col("_monetary_below"), F.col("_monetary_n")).alias("m_score"))
+    # One row per customer and measure; the key orders each measure's values as integers.
+    measures = F.array(
+        F.struct(F.lit("r").alias("measure"), F.col("days_since").cast("long").alias("key")),
+        F.struct(F.lit("f").alias("measure"), F.col("order_count").cast("long").alias("key")),
+        F.struct(F.lit("m").alias("measure"), (F.col("monetary") * 100).cast("long").alias("key")))
+    stacked = per_customer.select("*", F.explode(measures).alias("_m")).select("*", "_m.measure", "_m.key")
+    hist = stacked.groupBy("measure", "key").agg(F.count(F.lit(1)).alias("_k"))
+    ranked = running_sum(hist, ["measure"], "key", "_k", "_upto", group_total="_all")
+    # Recency scores by customers with a larger gap; frequency and money by customers below.
+    beaten = F.when(F.col("measure") == "r", F.col("_all") - F.col("_upto")).otherwise(F.col("_upto") - F.col("_k"))
+    scores = ranked.select("measure", "key", _score(beaten, F.col("_all")).alias("_score"))
+    joined = stacked.join(scores, ["measure", "key"])
+
+    def pick(measure: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col("_score"))).alias(f"{measure}_score")
+
+    return joined.groupBy("customerkey").agg(
+        F.max("last_order_date").alias("last_order_date"),
+        F.max("days_since").cast("int").alias("days_since"),
+        F.max("order_count").alias("order_count"),
+        F.max("monetary").alias("monetary"),
+        pick("r"), pick("f"), pick("m"))
 
 
 def customer_rfm_scores_sql(as_of: str = "2026-01-01") -> str:
