@@ -378,3 +378,11 @@ def run_stream_daily_sales_with_cutoff(spark: SparkSession, source: str) -> Data
     stream = ingest.read_fact_stream(spark, table_path(spark, source, FACT))
     daily.start_daily_sales(stream, f"{root}/daily_partials", f"{root}/_checkpoint").awaitTermination()
     return daily.daily_sales(spark, f"{root}/daily_partials")
+
+
+def run_return_rate_by_category(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.return_rate_by_category(_star(spark, source))
+
+
+def run_basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
+    return summaries.basket_size_distribution(_star(spark, source))

@@ -221,3 +221,58 @@ SELECT a.category, a.year, a.total_sales, b.total_sales AS previous_total,
        {sq.rounded_quotient("a.total_sales - b.total_sales", "b.total_sales", 100)} AS growth_pct
 FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.year = a.year - 1
 """
+
+
+# --- returns per category ----------------------------------------------------------------------
+
+def return_rate_by_category(star: Star) -> DataFrame:
+    """Lines, return lines (quantity below zero), returned units and amount, and the return rate
+    per product category (exact text; null is one group).
+
+    The fact is reduced to one row per product before the product join, so the
+    join moves one row per product rather than every line.
+    """
+    returned = F.col("quantity") < 0
+    per_product = (star.fact.where(F.col("productkey").isNotNull()).groupBy("productkey").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(returned, 1)).alias("_returns"),
+        F.sum(F.when(returned, -F.col("quantity"))).alias("_units"),
+        F.sum(F.when(returned, -F.col("salestotal"))).alias("_amount")))
+    joined = join_on_key(per_product, star.product, "productkey", ["category"])
+    return (joined.groupBy("category").agg(
+        F.sum("_lines").cast("bigint").alias("line_count"),
+        F.sum("_returns").cast("bigint").alias("return_lines"),
+        F.sum("_units").cast("bigint").alias("returned_units"),
+        F.sum("_amount").cast("decimal(28,2)").alias("returned_amount"))
+        .withColumn("return_rate", (F.col("return_lines") / F.col("line_count")).cast("double")))
+
+
+RETURN_RATE_BY_CATEGORY_SQL = """
+SELECT p.category, COUNT(*) AS line_count, COUNT(*) FILTER (WHERE f.quantity < 0) AS return_lines,
+       CAST(SUM(-f.quantity) FILTER (WHERE f.quantity < 0) AS BIGINT) AS returned_units,
+       SUM(-f.salestotal) FILTER (WHERE f.quantity < 0) AS returned_amount,
+       CAST(COUNT(*) FILTER (WHERE f.quantity < 0) AS DOUBLE) / COUNT(*) AS return_rate
+FROM factsalesorder f JOIN dimproduct p ON f.productkey = p.productkey
+GROUP BY p.category
+"""
+
+
+# --- basket sizes ------------------------------------------------------------------------------
+
+def basket_size_distribution(star: Star) -> DataFrame:
+    """How many orders hold 0, 1, 2, ... distinct products, with their share of all orders.
+
+    Two grouped aggregations: distinct products per order (split across tasks
+    on (order, product) first), then orders per size.
+    """
+    sizes = star.fact.groupBy("salesorderkey").agg(F.count_distinct("productkey").alias("products"))
+    counts = sizes.groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
+    total = star.fact.select(F.count_distinct("salesorderkey")).scalar()
+    return counts.withColumn("share", (F.col("orders") / total).cast("double"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH s AS (SELECT salesorderkey, COUNT(DISTINCT productkey) AS products FROM factsalesorder GROUP BY salesorderkey)
+SELECT products, COUNT(*) AS orders, CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM s) AS share
+FROM s GROUP BY products
+"""
