@@ -117,3 +117,31 @@ def test_month_pivot(star):
     assert pivot["Pumps"] == (zero,) * 11 + (D("200.00"),)
     assert pivot["Road Bikes"] == (D("2200.00"), zero, D("1400.00")) + (zero,) * 9
     assert list(pivot)[-1] is None
+
+
+def _with_fact(star, spark, lines):
+    fact = spark.createDataFrame(
+        [(*r, ARRIVED) for r in lines],
+        "salesorderkey bigint, salesorderdatekey int, productkey bigint, customerkey bigint, quantity int, "
+        "salestotal decimal(18,2), loadedat timestamp")
+    return star_from_frames(fact, star.product, star.customer, star.date)
+
+
+def test_empty_fact(star, spark):
+    empty = _with_fact(star, spark, [])
+    assert rows(L.sales_row_count(empty)) == [(0,)]
+    assert sorted(r[0] for r in rows(R.unsold_products(empty))) == sorted(p[1] for p in PRODUCTS)
+    for report in (R.top_products, R.sales_by_month, A.product_monthly_growth, A.category_weekday_average,
+                   A.top_product_per_year, A.declining_customers, A.category_month_pivot):
+        assert rows(report(empty)) == []
+
+
+def test_zero_divisors_give_null_percentages(star, spark):
+    # Made-up lines: customer 1 totals 0.00 in 2022 and -5.00 in 2023; product 1, the first of
+    # its category, totals 0.00, so its running category total is zero.
+    lines = [(1, 20220110, 1, 1, 1, D("0.00")), (2, 20230110, 2, 1, 1, D("-5.00"))]
+    changed = _with_fact(star, spark, lines)
+    assert rows(A.declining_customers(changed)) == [(1, 2023, D("-5.00"), D("0.00"), None)]
+    shares = {r[0]: r[4] for r in rows(A.product_category_contribution(changed))}
+    assert shares[1] is None
+    assert {r[0]: r[4] for r in rows(A.product_category_contribution(changed, running=False))}[1] == D("0.00")
