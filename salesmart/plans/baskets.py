@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 from salesmart.sources.star import Star
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's shared checkpoint folder, cutting its lineage.
+
+    Each level of the search reads the level before it several times; without
+    this the plan would rebuild every earlier level from the fact each time.
+    Without a checkpoint folder the DataFrame is returned as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def order_products(star: Star) -> DataFrame:
     """Distinct (order, product) pairs of the fact."""
     return (star.fact.where(F.col("productkey").isNotNull())
@@ -41,12 +53,15 @@ def _extend(sets_in_orders: DataFrame, baskets: DataFrame, size: int) -> DataFra
 def frequent_sets(star: Star, min_orders: int = 50, max_size: int = 3) -> DataFrame:
     """Every set of 1 to ``max_size`` products held together by at least ``min_orders`` orders.
 
+    Each level's sets, and the orders holding them, are materialised in the
+    checkpoint folder before the next level is built from them, so the job
+    runs level by level instead of as one plan that rebuilds every level.
     Columns: products (ascending keys), set_size, orders.
     """
     baskets = order_products(star)
-    level = _frequent_singles(baskets, min_orders)
+    level = _materialised(_frequent_singles(baskets, min_orders))
     results = [level.select(F.array("p1").alias("products"), F.lit(1).alias("set_size"), "orders")]
-    in_orders = baskets.join(level.select("p1"), "p1", "left_semi")
+    in_orders = _materialised(baskets.join(level.select("p1"), "p1", "left_semi"))
     frequent_baskets = in_orders
     for size in range(1, max_size):
         cols = [f"p{i}" for i in range(1, size + 2)]
@@ -57,11 +72,12 @@ def frequent_sets(star: Star, min_orders: int = 50, max_size: int = 3) -> DataFr
                 keep = [c for i, c in enumerate(cols) if i != drop]
                 subset = level.select(*[F.col(f"p{i + 1}").alias(c) for i, c in enumerate(keep)])
                 candidates = candidates.join(subset, keep, "left_semi")
-        level = (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
-                 .where(F.col("orders") >= min_orders))
+        level = _materialised(candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+                              .where(F.col("orders") >= min_orders))
         results.append(level.select(F.array(*cols).alias("products"),
                                     F.lit(size + 1).alias("set_size"), "orders"))
-        in_orders = candidates.join(level.select(*cols), cols, "left_semi")
+        if size + 1 < max_size:
+            in_orders = _materialised(candidates.join(level.select(*cols), cols, "left_semi"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -91,9 +107,11 @@ def product_pair_affinity(star: Star, min_orders: int = 20) -> DataFrame:
 
     lift = pair_orders x all orders / (orders_a x orders_b), where all orders
     counts the distinct order keys of the fact. Columns: product_a, product_b
-    (product_a < product_b), pair_orders, orders_a, orders_b, lift.
+    (product_a < product_b), pair_orders, orders_a, orders_b, lift. The
+    distinct (order, product) pairs are materialised once, since the pairing
+    reads them three times.
     """
-    baskets = order_products(star)
+    baskets = _materialised(order_products(star))
     singles = _frequent_singles(baskets, min_orders)
     in_orders = baskets.join(singles.select("p1"), "p1", "left_semi")
     pairs = (_extend(in_orders, in_orders, 1)
