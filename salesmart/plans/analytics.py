@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import decodable_or_null, is_real_date_key, is_weekend, key_month, key_year
 from salesmart.functions.numeric import rounded_mean, rounded_percentage
 from salesmart.operators.joins import join_calendar, join_on_key
+from salesmart.operators.lineage import materialised
 from salesmart.operators.prefix import running_sum
 from salesmart.plans import sqltext as sq
 from salesmart.sources.star import Star
@@ -156,7 +157,7 @@ def product_category_contribution(star: Star, running: bool = True) -> DataFrame
     Columns: productkey, category, total_sales, total_per_category,
     percentage_contribution.
     """
-    totals = _product_category_totals(star)
+    totals = materialised(_product_category_totals(star))
     if running:
         with_divisor = running_sum(totals, ["category"], "productkey", "total_sales", "total_per_category")
     else:

@@ -15,21 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.lineage import materialised
 from salesmart.sources.star import Star
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder, cutting its lineage.
-
-    Each level of the search reads the level before it several times; without
-    this the plan would rebuild every earlier level from the fact each time.
-    Without a checkpoint folder the DataFrame is returned as it is.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 def order_products(star: Star) -> DataFrame:
     """Distinct (order, product) pairs of the fact."""
     return (star.fact.where(F.col("productkey").isNotNull())
@@ -59,9 +48,9 @@ def frequent_sets(star: Star, min_orders: int = 50, max_size: int = 3) -> DataFr
     Columns: products (ascending keys), set_size, orders.
     """
     baskets = order_products(star)
-    level = _materialised(_frequent_singles(baskets, min_orders))
+    level = materialised(_frequent_singles(baskets, min_orders))
     results = [level.select(F.array("p1").alias("products"), F.lit(1).alias("set_size"), "orders")]
-    in_orders = _materialised(baskets.join(level.select("p1"), "p1", "left_semi"))
+    in_orders = materialised(baskets.join(level.select("p1"), "p1", "left_semi"))
     frequent_baskets = in_orders
     for size in range(1, max_size):
         cols = [f"p{i}" for i in range(1, size + 2)]
@@ -72,12 +61,12 @@ def frequent_sets(star: Star, min_orders: int = 50, max_size: int = 3) -> DataFr
                 keep = [c for i, c in enumerate(cols) if i != drop]
                 subset = level.select(*[F.col(f"p{i + 1}").alias(c) for i, c in enumerate(keep)])
                 candidates = candidates.join(subset, keep, "left_semi")
-        level = _materialised(candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
+        level = materialised(candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("orders"))
                               .where(F.col("orders") >= min_orders))
         results.append(level.select(F.array(*cols).alias("products"),
                                     F.lit(size + 1).alias("set_size"), "orders"))
         if size + 1 < max_size:
-            in_orders = _materialised(candidates.join(level.select(*cols), cols, "left_semi"))
+            in_orders = materialised(candidates.join(level.select(*cols), cols, "left_semi"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -111,7 +100,7 @@ def product_pair_affinity(star: Star, min_orders: int = 20) -> DataFrame:
     distinct (order, product) pairs are materialised once, since the pairing
     reads them three times.
     """
-    baskets = _materialised(order_products(star))
+    baskets = materialised(order_products(star))
     singles = _frequent_singles(baskets, min_orders)
     in_orders = baskets.join(singles.select("p1"), "p1", "left_semi")
     pairs = (_extend(in_orders, in_orders, 1)

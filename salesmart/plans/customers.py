@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import is_real_date_key, key_to_date, key_year
+from salesmart.operators.lineage import materialised
 from salesmart.operators.prefix import running_sum
 from salesmart.plans import sqltext as sq
 from salesmart.sources.star import Star
@@ -121,6 +122,7 @@ def customer_rfm_scores(star: Star, as_of: dt.date | str = dt.date(2026, 1, 1))
                         F.count_distinct("salesorderkey").alias("order_count"),
                         F.coalesce(F.sum("salestotal"), F.lit(ZERO)).cast("decimal(28,2)").alias("monetary"))
                     .withColumn("days_since", F.datediff(as_of_date, F.col("last_order_date"))))
+    per_customer = materialised(per_customer)
     # One row per customer and measure; the key orders each measure's values as integers.
     measures = F.array(
         F.struct(F.lit("r").alias("measure"), F.col("days_since").cast("long").alias("key")),

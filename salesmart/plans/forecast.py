@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import is_real_date_key, key_month, key_year
 from salesmart.functions.text import strip_space
 from salesmart.operators.joins import join_on_key
+from salesmart.operators.lineage import materialised
 from salesmart.sources.star import Star
 
 KEY = "salesorderdatekey"
@@ -48,7 +49,7 @@ def monthly_category_sales_forecast(star: Star, horizon: int = 6) -> DataFrame:
     Columns: category, year, month, forecast_sales (double), trend_per_month
     (the fitted slope), history_months (months the fit used).
     """
-    history = category_monthly_sales(star)
+    history = materialised(category_monthly_sales(star))
     fit = (history.groupBy("category").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum("t").cast("double").alias("st"),
