@@ -18,7 +18,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import is_real_date_key
 from salesmart.functions.numeric import rounded_percentage
 from salesmart.functions.text import strip_space
 from salesmart.operators.joins import join_calendar, join_on_key
