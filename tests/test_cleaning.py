@@ -130,3 +130,12 @@ def test_history_closes_and_opens_versions(spark):
         (2, "Bo", "Ng", None, "Peru", d1, None, True),
         (3, "Cy", "Ito", "Lima", "Peru", d2, None, True),
     ]
+
+
+def test_sketched_profile_is_close(spark, data_dir):
+    star = load_star(spark, f"{data_dir}/sf0.01")
+    exact = {(r[0], r[1]): r[4] for r in quality.column_profile(star).collect()}
+    sketched = {(r[0], r[1]): r[4] for r in quality.column_profile(star, exact=False).collect()}
+    assert exact.keys() == sketched.keys()
+    for key, n in exact.items():
+        assert abs(sketched[key] - n) <= max(0.05 * n, 1), (key, n, sketched[key])
