@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.llm import bpe
+from salesmart.llm import bpe, packed_ids, warc
+from salesmart.session import work_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +24,24 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.encode_texts(_table(spark, folder, "documents"), vocabulary, digests_only=True)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, equal payloads as revisits, and list the records read back."""
+    path = work_root(spark, "archives")
+    warc.write_archives(warc.archive_records(_table(spark, folder, "pages"), date="2024-01-01T00:00:00Z"), path)
+    records = warc.read_archives(
+        spark, path, "record_type string, record_id string, payload_digest string, payload_bytes bigint, refers_to string")
+    return records.select(
+        warc.page_id_of(F.col("record_id")).alias("page_id"), "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+        warc.page_id_of(F.col("refers_to")).alias("refers_to"))
+
+
+def pack_document_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to packed files and digest what is read back."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = work_root(spark, "token-ids")
+    packed_ids.write_token_ids(_table(spark, folder, "documents"), vocabulary, path, end_id=1)
+    return packed_ids.read_token_ids(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
