@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, packed_ids, warc
+from salesmart.llm import bpe, contamination, language, packed_ids, secrets, warc
 from salesmart.session import work_root
 
 
@@ -45,3 +45,21 @@ def pack_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     packed_ids.write_token_ids(_table(spark, folder, "documents"), vocabulary, path, end_id=1)
     return packed_ids.read_token_ids(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def scan_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secrets.scan_secrets(_table(spark, folder, "documents"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = language.fold(F.col("doc_id")) == 1
+    known = language.learn_languages(docs.where(~held_out))
+    return language.predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), known).drop("text")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a near copy of a benchmark item."""
+    return contamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
