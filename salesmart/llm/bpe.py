@@ -145,9 +145,10 @@ def codec_of(vocabulary_json: str) -> BytePairCodec:
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, *, id_column: str = "doc_id",
-                 text_column: str = "text", digests_only: bool = False) -> DataFrame:
+                 text_column: str = "text", decode: bool = True, digests_only: bool = False) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_tokens``, the packed ``ids`` and the ``decoded`` text.
 
+    Without ``decode`` the ids are not turned back into text and ``decoded`` is null.
     With ``digests_only`` the two long columns are replaced by their SHA-256 in
     lower-case hex (``ids_sha256``, ``decoded_sha256``), computed in the task
     that holds them. A null text counts as an empty one and gives no ids.
@@ -166,10 +167,10 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, *, id_column: str = "doc
                 counts, ids, texts = [], [], []
                 for text in part.column(1):
                     packed = codec.encode(text.as_py() or "")
-                    decoded = codec.decode(packed)
+                    decoded = codec.decode(packed) if decode else None
                     counts.append(len(packed) // 4)
                     ids.append(hashlib.sha256(packed).hexdigest() if digests_only else packed)
-                    texts.append(hashlib.sha256(decoded.encode()).hexdigest() if digests_only else decoded)
+                    texts.append(hashlib.sha256(decoded.encode()).hexdigest() if digests_only and decode else decoded)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(counts, pa.int64()),
                      pa.array(ids, pa.string() if digests_only else pa.binary()), pa.array(texts, pa.string())],

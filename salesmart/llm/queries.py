@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, contamination, language, packed_ids, secrets, warc
+from salesmart.llm import bpe, contamination, language, packed_ids, secret_scan, similar, warc
 from salesmart.session import work_root
 
 
@@ -49,7 +49,7 @@ def pack_document_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document."""
-    return secrets.scan_secrets(_table(spark, folder, "documents"))
+    return secret_scan.scan_secrets(_table(spark, folder, "documents"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a near copy of a benchmark item."""
     return contamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near-duplicates that every document belongs to."""
+    return similar.similar_documents(_table(spark, folder, "documents"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.session import work_root
 
@@ -21,3 +22,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system a URI or absolute path belongs to, and the path within it."""
     return arrow_fs.FileSystem.from_uri(uri)
+
+
+def small_or_shuffled(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """A narrow table, marked for broadcast if it has at most ``max_rows`` rows; larger ones are shuffled."""
+    return F.broadcast(df) if df.count() <= max_rows else df
