@@ -32,9 +32,9 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.shingles import WORDS_PER_SHINGLE, shingle_sets
 from salesmart.llm.storage import small_or_shuffled, stored
 
-BUCKETS = 1 << 20
-CHUNK = 1 << 12
-DOCS_AT_ONCE = 256
+BUCKETS = 1 << 22
+CHUNK = 1 << 14
+DOCS_AT_ONCE = 64
 #: Odd multipliers whose least products are the keys that gather similar documents.
 KEYS = np.random.default_rng(8).integers(1, 1 << 62, 8).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -47,22 +47,26 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Rec
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(44)).astype(np.int64)
+    return (shingles >> np.uint64(42)).astype(np.int64)
 
 
 def frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
-    """For each bucket of shingles the binary logarithm of the number of documents in it."""
+    """For each bucket of shingles the number of documents in it, as eight times the binary logarithm.
+
+    A task reports no more than 255 for a bucket, which is enough to put it last.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.uint32)
         for _, sets in _sets(batches, size):
-            total += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS)
-        yield _chunks(dict(enumerate(total.reshape(-1, CHUNK))))
+            np.add.at(total, _bucket(np.concatenate(sets)), 1)
+        yield _chunks(dict(enumerate(np.minimum(total, 255).astype(np.uint8).reshape(-1, CHUNK))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(counts, np.int64)
+                counts = np.frombuffer(counts, np.uint8 if len(counts) == CHUNK else np.int64)
+                totals[chunk] = totals.get(chunk, np.int64(0)) + counts
         yield _chunks(totals)
 
     schema = "chunk int, counts binary"
@@ -70,7 +74,7 @@ def frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
     counts = np.zeros((BUCKETS // CHUNK, CHUNK), np.int64)
     for row in rows:  # a fixed number of rows, however many documents there are
         counts[row.chunk] = np.frombuffer(row.counts, np.int64)
-    return np.log2(np.maximum(counts.reshape(-1), 1)).astype(np.uint8)
+    return (8 * np.log2(np.maximum(counts.reshape(-1), 1))).astype(np.uint8)
 
 
 def _chunks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -121,8 +125,13 @@ def _summaries(docs: DataFrame, classes: np.ndarray, threshold: Fraction, size:
 
 
 def _group_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of groups that share a shingle of the matrix and have members of comparable size."""
+    """Pairs of groups that share a shingle of the matrix and may have linked members.
+
+    Two sets share nothing before their first common shingle, so what follows it in
+    the smaller rest bounds their overlap; ``rest`` is the longest such rest in a group.
+    """
     t = float(threshold) * (1 - 1e-9)
+    schema = pa.schema([("shingle", pa.int64()), ("grp", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("rest", pa.int32())])
 
     def matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,38 +139,43 @@ def _group_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
             each = [len(x) for x in rare]
             held = pa.table({"shingle": np.concatenate(rare), "grp": np.repeat(batch.column(0).to_numpy(), each),
                              "n": np.repeat(batch.column(1).to_numpy(), each)})
-            held = held.group_by(["shingle", "grp"]).aggregate([("n", "min"), ("n", "max")])
-            yield from held.rename_columns(["shingle", "grp", "low", "high"]).to_batches()
+            before = np.arange(len(held)) - np.repeat(np.cumsum(each) - each, each)
+            held = held.append_column("rest", pa.array(held["n"].to_numpy() - before))
+            held = held.group_by(["shingle", "grp"]).aggregate([("n", "min"), ("n", "max"), ("rest", "max")])
+            yield from held.rename_columns(["shingle", "grp", "low", "high", "rest"]).cast(schema).to_batches()
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of a shingle come together; groups met so far are kept for the shingle being read."""
-        rest = np.zeros((4, 0), np.int64)
+        kept = np.zeros((5, 0), np.int64)
         for batch in batches:
-            rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], 1)
+            rows = np.concatenate([kept, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], 1)
             last = int(np.searchsorted(rows[0], rows[0, -1]))
             yield from _paired(rows[:, :last])
-            rest = rows[:, last:]
-            if rest.shape[1] > 4096:  # a group that came from many tasks needs one row only
-                rest = rest[:, np.unique(rest[1:], axis=1, return_index=True)[1]]
-        yield from _paired(rest)
+            kept = rows[:, last:]
+            if kept.shape[1] > 4096:  # rows of a group that came from many tasks may be equal
+                kept = np.unique(kept, axis=1)
+        yield from _paired(kept)
 
     def _paired(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        shingle, group, low, high = rows
+        shingle, group, low, high, rest = rows
         step = 1
         left = np.arange(len(shingle))
         while len(left := left[left + step < len(shingle)]):  # neighbours at growing distance, as long as the shingle is the same
             left = left[shingle[left] == shingle[left + step]]
             a, b = left, left + step
             fit = (group[a] != group[b]) & (high[a] >= t * low[b]) & (high[b] >= t * low[a])
-            x, y = group[a[fit]], group[b[fit]]
-            found = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)]), axis=1)
-            if found.size:
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+            fit &= np.minimum(rest[a], rest[b]) * (1 + t) >= t * (low[a] + low[b])
+            a, b = a[fit], b[fit]
+            a, b = np.where(group[a] < group[b], a, b), np.where(group[a] < group[b], b, a)
+            found = pa.table({"a": group[a], "b": group[b], "rest_a": rest[a], "rest_b": rest[b]})
+            found = found.group_by(["a", "b"]).aggregate([("rest_a", "max"), ("rest_b", "max")])
+            yield from found.rename_columns(["a", "b", "rest_a", "rest_b"]).to_batches()
             step += 1
 
-    return (rows.select("grp", "n", "rare").mapInArrow(matrix, "shingle bigint, grp bigint, low bigint, high bigint")
+    return (rows.select("grp", "n", "rare").mapInArrow(matrix, "shingle bigint, grp bigint, low int, high int, rest int")
             .repartition("shingle").sortWithinPartitions("shingle")
-            .mapInArrow(pairs, "a bigint, b bigint").distinct())
+            .mapInArrow(pairs, "a bigint, b bigint, rest_a bigint, rest_b bigint")
+            .groupBy("a", "b").agg(F.max("rest_a").alias("rest_a"), F.max("rest_b").alias("rest_b")))
 
 
 def _within_bound(rows: DataFrame, threshold: Fraction) -> DataFrame:
@@ -177,6 +191,29 @@ def _within_bound(rows: DataFrame, threshold: Fraction) -> DataFrame:
     return rows.mapInArrow(bound, rows.schema)
 
 
+def _led(keys: DataFrame) -> DataFrame:
+    """doc_id, leader and the number of keys they share, for all documents that share a key with others.
+
+    A key is led by the document whose keys are the most common ones: among many
+    copies of one text, each with changes of its own, that is the one closest to all.
+    """
+    sizes = keys.groupBy("i", "key").agg(F.count("*").alias("size")).where("size > 1")
+    keys = stored(keys.join(sizes, ["i", "key"]), "shared-keys")
+    common = keys.groupBy("doc_id").agg(F.sum("size").alias("common"))
+    leaders = keys.join(common, "doc_id").groupBy("i", "key").agg(F.max_by("doc_id", F.struct("common", -F.col("doc_id"))).alias("leader"))
+    return keys.join(leaders, ["i", "key"]).where("doc_id != leader").groupBy("doc_id", "leader").agg(F.count("*").alias("shared"))
+
+
+def _bounded(pairs: DataFrame, bits: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (a, b) of documents whose sizes and bit maps leave the threshold possible."""
+    both = pairs.join(bits.toDF("a", "n", "bits"), "a").join(bits.toDF("b", "other_n", "other_bits"), "b")
+    return _within_bound(_comparable(both, threshold), threshold).select("a", "b")
+
+
+def _comparable(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    return rows.where(F.least("n", "other_n") * threshold.denominator >= F.greatest("n", "other_n") * threshold.numerator)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, threshold: Fraction, size: int) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets reach the threshold."""
     pairs = stored(pairs.distinct(), "candidate-pairs")
@@ -219,26 +256,35 @@ def similar_documents(docs: DataFrame, *, threshold: Fraction = Fraction(3, 4),
     copies = stored(some.select("doc_id", "digest").join(firsts, "digest").where("doc_id > first").select("doc_id", "first"), "copies")
     some = some.join(small_or_shuffled(copies.select("doc_id").distinct()), "doc_id", "left_anti")
 
-    # Groups: documents that share most keys with the first document of a key, and are linked to it.
-    keys = some.select("doc_id", F.posexplode("keys").alias("i", "key"))
-    leaders = keys.groupBy("i", "key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    near = (keys.join(leaders, ["i", "key"]).where("doc_id > leader").groupBy("doc_id", "leader").count().where("count >= 3")
-            .groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
-    links = stored(_verified(near.toDF("a", "b"), docs, threshold, size), "links")
+    # Groups: documents that share keys with the leader of a key, and are linked to it. Those that
+    # are not linked to their closest leader are then compared with the leaders of their other keys.
+    bits = some.select("doc_id", "n", "bits")
+    near = stored(_led(some.select("doc_id", F.posexplode("keys").alias("i", "key"))), "leaders")
+    closest = near.groupBy("doc_id").agg(F.max_by("leader", F.struct("shared", -F.col("leader"))).alias("leader"))
+    links = stored(_verified(_bounded(closest.toDF("a", "b"), bits, threshold), docs, threshold, size), "links")
+    linked = small_or_shuffled(links.selectExpr("explode(array(a, b)) AS doc_id").distinct())
+    others = near.join(linked, "doc_id", "left_anti").select("doc_id", "leader")
+    links = links.unionAll(_verified(_bounded(others.toDF("a", "b"), bits, threshold), docs, threshold, size))
+    links = stored(links, "links")
     groups = stored(connected_components(links).toDF("doc_id", "grp"), "groups")
 
     # The matrix gives pairs of groups; the union of one bounds each member of the other.
     members = some.join(small_or_shuffled(groups), "doc_id", "left").select(
         "doc_id", "n", "bits", "rare", F.coalesce("grp", "doc_id").alias("grp"))
-    pairs = stored(_group_pairs(members, threshold), "group-pairs")
+    sizes = small_or_shuffled(groups.groupBy("grp").count())
+    pairs = (_group_pairs(members, threshold).join(sizes.toDF("a", "size_a"), "a", "left").join(sizes.toDF("b", "size_b"), "b", "left"))
+    swap = F.coalesce("size_a", F.lit(1)) > F.coalesce("size_b", F.lit(1))  # the smaller group asks
+    pairs = stored(pairs.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("a"),
+                                F.when(swap, F.col("a")).otherwise(F.col("b")).alias("b"),
+                                F.when(swap, F.col("rest_b")).otherwise(F.col("rest_a")).alias("rest")), "group-pairs")
     members = members.select("grp", "doc_id", "n", "bits")
     involved = pairs.selectExpr("explode(array(a, b)) AS grp").distinct()
     members = stored(members.join(small_or_shuffled(involved), "grp", "left_semi"), "group-members")
     unions = stored(_unions(members), "group-unions")
     queries = pairs.join(members.toDF("a", "doc_id", "n", "bits"), "a").join(unions.toDF("b", "other_bits"), "b")
-    open_groups = _within_bound(queries, threshold).select("b", "doc_id", "n", "bits")
-    opened = open_groups.join(members.toDF("b", "other", "other_n", "other_bits"), "b").where(
-        F.least("n", "other_n") * threshold.denominator >= F.greatest("n", "other_n") * threshold.numerator)
+    open_groups = _within_bound(queries, threshold).select("b", "doc_id", "n", "bits", "rest")
+    fits = F.col("rest") * (threshold.denominator + threshold.numerator) >= (F.col("n") + F.col("other_n")) * threshold.numerator
+    opened = _comparable(open_groups.join(members.toDF("b", "other", "other_n", "other_bits"), "b").where(fits), threshold)
     found = _verified(_within_bound(opened, threshold).selectExpr("doc_id AS a", "other AS b"), docs, threshold, size)
 
     classes = connected_components(copies.toDF("a", "b").unionAll(links).unionAll(found)).toDF("doc_id", "component")
