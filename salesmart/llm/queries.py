@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, contamination, language, packed_ids, secret_scan, similar, warc
+from salesmart.llm import bpe, contamination, language, neighbours, packed_ids, passages, perplexity, secret_scan, similar, warc
 from salesmart.session import work_root
 
 
@@ -68,3 +68,20 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicates that every document belongs to."""
     return similar.similar_documents(_table(spark, folder, "documents"))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled as good, and whether to keep it."""
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return perplexity.judge_quality(_table(spark, folder, "documents"), good)
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
