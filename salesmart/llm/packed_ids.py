@@ -13,8 +13,11 @@ how many ids stand before each.
 from __future__ import annotations
 
 import json
+import os
+import re
 import struct
 import uuid
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +35,9 @@ BLOCK = 128
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
 LISTING = "_files.json"
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 1_000_000
+#: A word of Latin letters, with the sign that may follow it.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 DOCS_AT_ONCE = 256
 
 
@@ -46,11 +51,11 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     best = np.full((blocks, BLOCK), ESCAPE, np.int8)
     for selector in range(len(COUNTS) - 1, -1, -1):  # from one wide value to many narrow ones
         n = int(COUNTS[selector])
-        too_wide = np.zeros((blocks, BLOCK + 61), np.int32)
-        np.cumsum(v >> np.uint64(60 // n) != 0, axis=1, out=too_wide[:, 1:])
+        too_wide = np.zeros((blocks, BLOCK + 61), np.uint8)  # may wrap: at most 60 are compared
+        np.cumsum(v >= np.uint64(1 << 60 // n), axis=1, out=too_wide[:, 1:], dtype=np.uint8)
         fits = too_wide[:, n:n + BLOCK] == too_wide[:, :BLOCK]
-        if not fits.any():
-            break
+        if np.count_nonzero(fits) * 64 < fits.size:
+            break  # narrower values are too rare here to be worth a look
         best[fits] = selector
     taken = np.append(COUNTS, [1, 1])
     at, rows, chosen = np.zeros(blocks, np.int64), np.arange(blocks), []
@@ -196,6 +201,7 @@ class WordTokenizer:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -205,14 +211,26 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        found = {w: struct.pack(f"<{len(e.ids)}I", *e.ids) for w, e in
+        ids = [list(map(self.known.get, words)) for words in split]
+        new = {w for words, own in zip(split, ids) if None in own for w, x in zip(words, own) if x is None}
+        if new:
+            found = self._look_up(new)
+            ids = [[found[w] if x is None else x for w, x in zip(words, own)] if None in own else own
+                   for words, own in zip(split, ids)]
+        return list(map(b"".join, ids))
+
+    def _look_up(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new words; a plain word before a comma or full stop is looked up without it, in lower case."""
+        parts = {w: (m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else (w, "") for w in words}
+        new = list({x for pair in parts.values() for x in pair if x not in self.known})
+        found = {w: struct.pack(f"<{len(ids := e.ids)}I", *ids) for w, e in
                  zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(known) < CACHE_ENTRIES:
-            known |= found
-            return [b"".join(map(known.__getitem__, words)) for words in split]
-        return [b"".join([known.get(w) or found.get(w, b"") for w in words]) for words in split]
+        known = ChainMap(self.known, found)
+        out = {w: known[a] + known[b] for w, (a, b) in parts.items()}
+        if len(self.known) < CACHE_ENTRIES:
+            self.known |= found
+            self.known |= out
+        return out
 
 
 @lru_cache(maxsize=2)
