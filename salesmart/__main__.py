@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = _session()
     if args.command == "mart":
-        mart.resume_sales_mart(spark, load_star(spark, args.source), args.root, args.namespace).show(truncate=False)
+        mart.resume_sales_mart(spark, load_star(spark, args.source), args.root, args.namespace, catalog=True).show(truncate=False)
     else:
         run = getattr(jobs, f"run_{args.name}", None)
         if run is None:

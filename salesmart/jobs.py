@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import mart
-from salesmart.plans import analytics, approximate, baskets, customers, forecast, lookups, quality, reports, summaries
+from salesmart.plans import analytics, approximate, baskets, customer_changes, customers, forecast, lookups, quality, reports, summaries
 from salesmart.session import work_root
-from salesmart.sinks import incremental, partitioned
+from salesmart.sinks import incremental, partitioned, versions
 from salesmart.sinks.tables import ensure_namespace, write_if_absent
 from salesmart.sources import calendar, order_tables
-from salesmart.sources.star import FACT, FACT_SCHEMA, load_star, read_table, star_row_counts, table_path
+from salesmart.sources.star import CUSTOMER, FACT, FACT_SCHEMA, load_star, read_table, require_arrival, star_row_counts, table_path
 from salesmart.streaming import daily, ingest
 
 
@@ -177,20 +177,37 @@ def run_load_sales_star(spark: SparkSession, source: str) -> DataFrame:
     return star_row_counts(_star(spark, source))
 
 
+# The clean-up jobs store their tables under the namespace "quality" and return the stored rows of the first.
+
+def store_cleaned(root: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Store each table under ``root`` if absent; returns the stored rows of the first."""
+    return [write_if_absent(df, root, "quality", name)[1] for name, df in tables.items()][0]
+
+
 def run_quarantine_invalid_date_keys(spark: SparkSession, source: str) -> DataFrame:
-    return quality.quarantine_invalid_date_keys(_star(spark, source))
+    """Store the fact rows with impossible order dates, and apart from them the valid rows."""
+    star = _star(spark, source)
+    return store_cleaned(work_root(spark, "quality"), {
+        "invalid_date_keys": quality.quarantine_invalid_date_keys(star), "factsalesorder": quality.valid_date_key_rows(star)})
 
 
 def run_dedupe_fact_lines(spark: SparkSession, source: str) -> DataFrame:
-    return quality.dedupe_fact_lines(_star(spark, source))
+    """Store each distinct fact row once, and the number of copies left out."""
+    star = _star(spark, source)
+    return store_cleaned(work_root(spark, "quality"), {
+        "factsalesorder": quality.dedupe_fact_lines(star), "copies_removed": quality.copies_removed(star)})
 
 
 def run_conform_products(spark: SparkSession, source: str) -> DataFrame:
-    return quality.conform_products(_star(spark, source))
+    """Store one clean row per product, and the products whose prices conflict."""
+    star = _star(spark, source)
+    return store_cleaned(work_root(spark, "quality"), {
+        "dimproduct": quality.conform_products(star), "conflicting_prices": quality.conflicting_price_keys(star)})
 
 
 def run_conform_customers(spark: SparkSession, source: str) -> DataFrame:
-    return quality.conform_customers(_star(spark, source))
+    """Store one clean row per customer."""
+    return store_cleaned(work_root(spark, "quality"), {"dimcustomer": quality.conform_customers(_star(spark, source))})
 
 
 def run_referential_integrity_report(spark: SparkSession, source: str) -> DataFrame:
@@ -198,7 +215,9 @@ def run_referential_integrity_report(spark: SparkSession, source: str) -> DataFr
 
 
 def run_facts_without_dimension_match(spark: SparkSession, source: str) -> DataFrame:
-    return quality.facts_without_dimension_match(_star(spark, source))
+    """Store the fact rows that a dimension join would lose."""
+    return store_cleaned(work_root(spark, "quality"), {
+        "unmatched_facts": quality.facts_without_dimension_match(_star(spark, source))})
 
 
 def run_column_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -214,7 +233,9 @@ def run_namesake_customers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_arrival_delay_profile(spark: SparkSession, source: str) -> DataFrame:
-    return quality.arrival_delay_profile(_star(spark, source))
+    star = _star(spark, source)
+    require_arrival(star.fact)
+    return quality.arrival_delay_profile(star)
 
 
 # The mart. Each run stores its tables under a new folder below the session's
@@ -356,13 +377,12 @@ def run_write_fact_partitioned_by_month(spark: SparkSession, source: str) -> Dat
 
 def run_incremental_fact_load(spark: SparkSession, source: str, loads: int = 3) -> DataFrame:
     """Load the fact in ``loads`` arrival-time slices, the last one past the latest arrival."""
-    fact = read_table(spark, FACT, source)
-    first, last = fact.agg(F.min("loadedat"), F.max("loadedat")).first()
+    fact = require_arrival(read_table(spark, FACT, source))
+    first, last = fact.agg(F.unix_micros(F.min("loadedat")), F.unix_micros(F.max("loadedat"))).first()
     path = f"{work_root(spark, 'incremental')}/factsalesorder"
     if first is not None:
-        step = (last - first) / loads
         for i in range(1, loads + 1):
-            incremental.load_increment(fact, path, last if i == loads else first + step * i)
+            incremental.load_increment(fact, path, first + (last - first) * i // loads)
     return incremental.read_loaded(spark, path, FACT_SCHEMA)
 
 
@@ -386,3 +406,20 @@ def run_return_rate_by_category(spark: SparkSession, source: str) -> DataFrame:
 
 def run_basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
     return summaries.basket_size_distribution(_star(spark, source))
+
+
+def run_merge_customer_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the delivered customers (dimcustomer) into the table as it stood before (customermaster)."""
+    path = f"{work_root(spark, 'customers')}/dimcustomer"
+    before = spark.read.parquet(f"{source}/customermaster.parquet").select(*customer_changes.COLUMNS)
+    versions.commit_version(before, path)
+    return customer_changes.merge_into_table(spark, path, read_table(spark, CUSTOMER, source).select(*customer_changes.COLUMNS))
+
+
+def run_customer_history_scd2(spark: SparkSession, source: str) -> DataFrame:
+    """The dated history of all customer deliveries (customerdelivery), stored as a table."""
+    path = f"{work_root(spark, 'customer-history')}/dimcustomer_history"
+    history, conflicts = customer_changes.history_of_deliveries(spark.read.parquet(f"{source}/customerdelivery.parquet"))
+    versions.commit_version(conflicts, f"{path}/_quarantine")
+    versions.commit_version(history, path)
+    return versions.read_current(spark, path)

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 ATTRIBUTES = ("firstname", "lastname", "city", "countryregion")
 COLUMNS = ("customerkey", *ATTRIBUTES)
@@ -79,6 +80,27 @@ def apply_history(history: DataFrame, batch: DataFrame, as_of: dt.date) -> tuple
     return closed.select(*HISTORY_COLUMNS).unionByName(old).unionByName(new), quarantine
 
 
+def history_of_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(history, conflicting rows) of many dated deliveries at once.
+
+    ``deliveries`` has the customer columns and deliverydate. Gives what applying them
+    one by one with :func:`apply_history` would: exact copies count once, rows of
+    one customer and day that differ are set aside, a row equal to the customer's
+    version before it changes nothing, any other closes that version and opens one.
+    """
+    rows = deliveries.select(*COLUMNS, "deliverydate").distinct()
+    day = Window.partitionBy("customerkey", "deliverydate")
+    rows = rows.withColumn("_same_day", F.count(F.lit(1)).over(day))
+    conflicts = rows.where("_same_day > 1").drop("_same_day")
+    by_day = Window.partitionBy("customerkey").orderBy("deliverydate")
+    value = F.struct(*ATTRIBUTES)
+    opened = (rows.where("_same_day = 1").withColumn("_before", F.lag(value).over(by_day))
+              .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(value)))
+    until = F.lead("deliverydate").over(by_day)
+    history = opened.select(*COLUMNS, F.col("deliverydate").alias("valid_from"), until.alias("valid_to"))
+    return history.withColumn("is_current", F.col("valid_to").isNull()), conflicts
+
+
 def merge_into_table(spark, path: str, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into the versioned customer table at ``path`` in one commit.
 
@@ -107,3 +129,14 @@ def record_delivery(spark, path: str, batch: DataFrame, as_of: dt.date) -> DataF
     versions.commit_version(quarantine, f"{path.rstrip('/')}/_quarantine")
     versions.commit_version(updated, path)
     return versions.read_current(spark, path)
+
+
+# The merge of dimcustomer into customermaster in SQL.
+MERGE_CUSTOMER_CHANGES_SQL = """
+WITH b AS (SELECT DISTINCT customerkey, firstname, lastname, city, countryregion FROM dimcustomer),
+clean AS (SELECT * FROM b WHERE customerkey IN (SELECT customerkey FROM b GROUP BY customerkey HAVING COUNT(*) = 1))
+SELECT * FROM clean
+UNION ALL
+SELECT customerkey, firstname, lastname, city, countryregion FROM customermaster
+WHERE customerkey NOT IN (SELECT customerkey FROM clean)
+"""

@@ -28,17 +28,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).getLen() > 0
+
+
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file holding ``text`` unless it already exists.
+    """Create a small file holding ``text`` unless one with content already exists.
 
     Returns False when the file was already there. Creation does not
-    overwrite, so two writers racing for the same marker cannot both win.
+    overwrite, so two writers racing for the same marker cannot both win. An
+    empty file, left by a writer that stopped before filling it, is replaced.
     """
     fs, p = _fs_path(spark, path)
-    if fs.exists(p):
+    if has_content(spark, path):
         return False
     try:
-        out = fs.create(p, False)
+        out = fs.create(p, bool(fs.exists(p)))
     except Exception:
         if fs.exists(p):
             return False

@@ -34,9 +34,11 @@ class ConcurrentLoadError(RuntimeError):
     """Another load committed the same load number first."""
 
 
-def _micros(t: dt.datetime) -> int:
+def _micros(t: dt.datetime | int) -> int:
+    if isinstance(t, int):
+        return t
     if t.tzinfo is None:
-        t = t.replace(tzinfo=dt.timezone.utc)
+        raise ValueError(f"the cutoff {t} has no time zone")
     delta = t - _EPOCH
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
@@ -75,10 +77,12 @@ def read_loaded(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)
 
 
-def load_increment(source: DataFrame, path: str, cutoff: dt.datetime, commit: bool = True) -> int | None:
+def load_increment(source: DataFrame, path: str, cutoff: dt.datetime | int, commit: bool = True) -> int | None:
     """Load the source rows that arrived after the mark and up to ``cutoff``; returns the
     number of the new commit, or None when ``cutoff`` is not past the mark.
 
+    ``cutoff`` is a datetime with a time zone, or microseconds since the epoch.
+
     ``commit=False`` writes the rows but stops before the commit, as a load that
     is interrupted would; such a load changes nothing visible.
     """
@@ -89,10 +93,10 @@ def load_increment(source: DataFrame, path: str, cutoff: dt.datetime, commit: bo
     upto = _micros(cutoff)
     if mark is not None and upto <= mark:
         return None
-    arrived = F.unix_micros(F.col("loadedat"))
-    rows = source.where(arrived <= F.lit(upto))
+    arrived = F.col("loadedat")  # compared as it is stored, so that the bounds reach the scan
+    rows = source.where(arrived <= F.timestamp_micros(F.lit(upto)))
     if mark is not None:
-        rows = rows.where(arrived > F.lit(mark))
+        rows = rows.where(arrived > F.timestamp_micros(F.lit(mark)))
     data = f"data-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{data}")
     if not commit:

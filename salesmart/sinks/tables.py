@@ -12,8 +12,9 @@ folder (its ``_SUCCESS`` file is there) does the job create the table's
 Readers only ever see a committed folder, a rerun never rewrites a complete
 table, and a stopped write is redone in a new folder without touching the old
 one. The marker is created without overwrite, so two runs racing for a table
-cannot both commit. Tables are also registered in the session catalog as
-``namespace.table`` so SQL can query them.
+cannot both commit. An empty marker, left by a run that stopped while writing
+it, counts as none. :func:`register_table` makes a stored table known to the
+catalog for SQL; it never changes an entry that exists.
 """
 
 from __future__ import annotations
@@ -60,49 +61,40 @@ def namespace_folder(root: str, namespace: str) -> str:
 
 
 def ensure_namespace(spark: SparkSession, root: str, namespace: str) -> bool:
-    """Create the namespace folder and catalog database if absent; True if it was absent."""
+    """Create the namespace folder if absent; True if it was absent."""
     folder = namespace_folder(root, namespace)
     created = not files.exists(spark, folder)
     if created:
         files.mkdirs(spark, folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{folder}'")
     return created
 
 
 def table_state(spark: SparkSession, table: StoredTable) -> str:
     """'complete', 'partial' or 'absent'."""
-    if files.exists(spark, table.marker):
+    if files.has_content(spark, table.marker):
         return "complete"
     if files.exists(spark, table.folder):
         return "partial"
     return "absent"
 
 
-def _catalog_location(spark: SparkSession, qualified: str) -> str | None:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
-        if row["col_name"] == "Location":
-            return row["data_type"]
-    return None
+def _data_folder(spark: SparkSession, table: StoredTable) -> str:
+    return f"{table.folder}/{files.read_text(spark, table.marker).strip()}"
 
 
-def _register(spark: SparkSession, table: StoredTable, data_folder: str) -> None:
-    """Point the catalog entry ``namespace.table`` at the committed folder."""
-    qualified = f"`{table.namespace}`.`{table.name}`"
+def register_table(spark: SparkSession, table: StoredTable) -> bool:
+    """Add a complete table to the catalog as ``namespace.name``; False if that name is taken."""
+    if spark.catalog.tableExists(f"{table.namespace}.{table.name}"):
+        return False
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.namespace}`")
-    if not spark.catalog.tableExists(f"{table.namespace}.{table.name}"):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{data_folder}'")
-        return
-    location = _catalog_location(spark, qualified) or ""
-    if location.rstrip("/").removeprefix("file:") != data_folder.rstrip("/").removeprefix("file:"):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{data_folder}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{table.namespace}`.`{table.name}` "
+              f"USING parquet LOCATION '{_data_folder(spark, table)}'")
+    return True
 
 
 def read_stored(spark: SparkSession, table: StoredTable) -> DataFrame:
     """The committed rows of a complete table."""
-    data_folder = f"{table.folder}/{files.read_text(spark, table.marker).strip()}"
-    _register(spark, table, data_folder)
-    return spark.read.parquet(data_folder)
+    return spark.read.parquet(_data_folder(spark, table))
 
 
 def write_if_absent(df: DataFrame, root: str, namespace: str, name: str) -> tuple[bool, DataFrame]:

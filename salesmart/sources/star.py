@@ -60,6 +60,10 @@ DATE_SCHEMA = T.StructType([
 SCHEMAS = {FACT: FACT_SCHEMA, PRODUCT: PRODUCT_SCHEMA, CUSTOMER: CUSTOMER_SCHEMA, DATE: DATE_SCHEMA}
 
 
+# Columns that only the jobs about arrival times need; they ask for them with require_arrival.
+OPTIONAL = {(FACT, "loadedat")}
+
+
 class StarSchemaError(ValueError):
     """A star table is missing, or a named column is missing or of the wrong type."""
 
@@ -107,6 +111,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     out = []
     for field in declared.fields:
         found = actual.get(field.name)
+        if found is None and (table, field.name) in OPTIONAL:
+            continue
         if found is None:
             raise StarSchemaError(f"{table}: column {field.name} is missing")
         if not _widens_to(found.dataType, field.dataType):
@@ -120,6 +126,13 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*out, *extras)
 
 
+def require_arrival(fact: DataFrame) -> DataFrame:
+    """``fact`` itself, if it says when each line arrived."""
+    if "loadedat" not in fact.columns:
+        raise StarSchemaError(f"{FACT}: column loadedat is missing")
+    return fact
+
+
 def table_path(spark: SparkSession, folder: str, table: str) -> str | None:
     """Location of ``table`` under ``folder`` (``<table>.parquet`` or ``<table>``), or None."""
     jvm = spark.sparkContext._jvm

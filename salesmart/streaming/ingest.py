@@ -1,29 +1,35 @@
 """Ingest fact lines as a stream, dropping re-delivered copies, with exactly-once output.
 
-A re-delivered copy equals an earlier row in every column, its arrival time
-included. The stream is deduplicated on all columns with an event-time
-watermark on ``loadedat``: Spark keeps a row's key in state only until the
-watermark passes its arrival time, so the state holds the last ``delay`` of
-arrivals, not the whole history. A copy that comes after its original has left
-the state is older than the watermark and is dropped as late, which is what a
-copy should be. The input must arrive in ``loadedat`` order, up to ``delay``.
-
-Output goes to Parquet through Spark's file sink, whose commit log makes each
-micro-batch land exactly once across restarts from the checkpoint.
+A re-delivered copy equals a row read before it in every column, nulls equal to
+nulls. Rows may come in any order and any time after others, so nothing is dropped
+for being late. Copies share their arrival time, so a micro-batch is compared only
+with the stored rows of its own arrival days; no row is held as state.
+
+Each micro-batch is written to a folder of its own, partitioned by arrival day, and
+becomes visible when a small file that names the folder is created. A batch that
+Spark replays after a stop finds that file and adds nothing; one that stopped before
+it is written again to a new folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.sinks import files
 from salesmart.sources.star import FACT_SCHEMA
 
-DEFAULT_DELAY = "1 hour"
+BATCHES = "_batches"
+DAY = "arrivalday"
+FILES_PER_BATCH = 200
 
 
-def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The fact files under ``path`` as a stream, with the declared fact schema.
 
     ``path`` is a folder that new files arrive in, or a single file; the file
@@ -32,34 +38,60 @@ def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     """
     if files.exists(spark, path) and not files.is_dir(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(FACT_SCHEMA)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
-def distinct_arrivals(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The stream with re-delivered copies removed (all columns compared, nulls equal)."""
-    return stream.withWatermark("loadedat", delay).dropDuplicates(stream.columns)
-
-
-def start_ingest(stream: DataFrame, target: str, checkpoint: str, delay: str = DEFAULT_DELAY,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start writing the deduplicated stream to Parquet under ``target``.
+    return spark.readStream.schema(FACT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
+def _committed(spark: SparkSession, target: str) -> list[str]:
+    """The data folders of all committed batches that hold rows."""
+    folder = f"{target}/{BATCHES}"
+    names = (files.read_text(spark, f"{folder}/{n}").strip() for n in files.list_names(spark, folder)
+             if files.has_content(spark, f"{folder}/{n}"))
+    return [f"{target}/{n}" for n in names if n != "-"]
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    folders = _committed(spark, target)
+    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField(DAY, T.DateType())])
+    return spark.read.schema(schema).option("basePath", target).parquet(*folders) if folders else None
+
+
+def store_batch(batch: DataFrame, target: str, number: str) -> None:
+    """Add the rows of a micro-batch that are not stored yet, once for each ``number``."""
+    spark = batch.sparkSession
+    marker = f"{target}/{BATCHES}/{number}"
+    if files.has_content(spark, marker):
+        return
+    rows = batch.dropDuplicates().withColumn(DAY, F.to_date("loadedat"))
+    stored = _stored(spark, target)
+    if stored is not None:
+        days = rows.select(F.col(DAY).alias("day")).distinct()  # at most one row a day
+        known = stored.join(F.broadcast(days), F.col(DAY).eqNullSafe(F.col("day")), "left_semi").alias("known")
+        rows = rows.alias("new")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in batch.columns]
+        rows = rows.join(known, same, "left_anti")
+    name = f"batch={number}-{uuid.uuid4().hex}"
+    rows.write.partitionBy(DAY).parquet(f"{target}/{name}")
+    filled = any(n.startswith(f"{DAY}=") for n in files.list_names(spark, f"{target}/{name}"))
+    files.create_once(spark, marker, name if filled else "-")
+
+
+def start_ingest(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start adding the stream's distinct rows to the table under ``target``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs until stopped. Restarting with the same ``checkpoint``
-    resumes where the last committed micro-batch ended.
+    resumes where the last committed micro-batch ended; to read everything anew,
+    give a checkpoint folder that was never used.
     """
-    writer = (distinct_arrivals(stream, delay).writeStream
-              .format("parquet")
-              .option("path", target)
-              .option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+    target = target.rstrip("/")
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, number: store_batch(batch, target, f"{source}-{number}")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    """The committed rows of the ingest target (only files in the sink's commit log)."""
-    return spark.read.schema(FACT_SCHEMA).parquet(target)
+    """The rows of every committed micro-batch."""
+    stored = _stored(spark, target.rstrip("/"))
+    return spark.createDataFrame([], FACT_SCHEMA) if stored is None else stored.select(FACT_SCHEMA.names)

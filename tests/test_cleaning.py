@@ -11,8 +11,12 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.plans import customer_changes, quality
-from salesmart.sources import load_star
+from pyspark.sql import functions as F
+
+from salesmart.functions.text import fold_case
+from salesmart.plans import analytics, customer_changes, quality
+from salesmart.sources import StarSchemaError, load_star
+from salesmart.sources.star import require_arrival, star_from_frames
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +143,42 @@ def test_sketched_profile_is_close(spark, data_dir):
     assert exact.keys() == sketched.keys()
     for key, n in exact.items():
         assert abs(sketched[key] - n) <= max(0.05 * n, 1), (key, n, sketched[key])
+
+
+def test_history_of_deliveries_equals_applying_them_in_turn(spark):
+    # Made-up deliveries: an unchanged row, a move and the way back, an exact copy, a conflict, a late starter.
+    days = [dt.date(2019, m, 1) for m in range(1, 5)]
+    rows = [(1, "A", "B", "Oslo", "Norway", days[0]), (1, "A", "B", "Oslo", "Norway", days[1]),
+            (1, "A", "B", "Bergen", "Norway", days[2]), (1, "A", "B", "Oslo", "Norway", days[3]),
+            (2, None, "C", None, None, days[0]), (2, None, "C", None, None, days[0]),
+            (2, None, "C", "Rome", "Italy", days[1]), (2, None, "C", "Milan", "Italy", days[1]),
+            (3, "D", "E", "Paris", "France", days[2])]
+    deliveries = spark.createDataFrame(
+        rows, "customerkey bigint, firstname string, lastname string, city string, countryregion string, deliverydate date")
+    history, conflicts = customer_changes.history_of_deliveries(deliveries)
+    step = customer_changes.empty_history(spark)
+    for day in days:
+        step, _ = customer_changes.apply_history(step, deliveries.where(F.col("deliverydate") == day).drop("deliverydate"), day)
+    got = {tuple(r) for r in history.collect()}
+    assert got == {tuple(r) for r in step.collect()}
+    assert (1, "A", "B", "Bergen", "Norway", days[2], days[3], False) in got and len(got) == 5
+    assert {r.city for r in conflicts.collect()} == {"Rome", "Milan"}
+
+
+def test_case_folding_joins_sharp_s(spark):
+    words = spark.createDataFrame([("Straße",), ("STRASSE",), (None,)], "w string")
+    assert [r[0] for r in words.select(fold_case("w")).collect()] == ["strasse", "strasse", None]
+
+
+def test_empty_fact_gives_six_checks(spark, data_dir):
+    star = load_star(spark, f"{data_dir}/sf0.001")
+    empty = star.__class__(star.fact.limit(0), star.product, star.customer, star.date)
+    assert [(r.row_count, r.share) for r in quality.referential_integrity_report(empty).collect()] == [(0, None)] * 6
+
+
+def test_reports_run_without_arrival_times(spark, data_dir):
+    star = load_star(spark, f"{data_dir}/sf0.001")
+    plain = star_from_frames(star.fact.drop("loadedat"), star.product, star.customer, star.date)
+    assert analytics.top_product_per_year(plain).collect() == analytics.top_product_per_year(star).collect()
+    with pytest.raises(StarSchemaError, match="loadedat"):
+        require_arrival(plain.fact)

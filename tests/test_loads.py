@@ -92,6 +92,30 @@ def test_stream_ingest_keeps_each_distinct_row_once_across_restarts(spark, fact,
     assert _rows(ingest.read_ingested(spark, target)) == Counter(_plain(r) for r in set(ROWS))
 
 
+def test_stream_ingest_keeps_late_rows_and_replayed_batches_once(spark, scratch_dir):
+    landing, target, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for i, part in enumerate([ROWS[7:], ROWS[6:7] + ROWS[7:], ROWS[:4], ROWS[:6]]):  # the latest arrival comes first
+        spark.createDataFrame(part, FACT_SCHEMA).coalesce(1).write.parquet(f"{landing}/a{i}")
+        stream = ingest.read_fact_stream(spark, f"{landing}/*/*.parquet", max_files_per_trigger=1)
+        ingest.start_ingest(stream, target, checkpoint).awaitTermination()
+    expected = Counter(_plain(r) for r in set(ROWS))
+    assert _rows(ingest.read_ingested(spark, target)) == expected
+    ingest.store_batch(spark.createDataFrame(ROWS, FACT_SCHEMA), target, "replay-0")
+    ingest.store_batch(spark.createDataFrame(ROWS, FACT_SCHEMA), target, "replay-0")
+    assert _rows(ingest.read_ingested(spark, target)) == expected
+
+
+def test_incremental_bounds_reach_the_scan_and_need_a_time_zone(spark, fact, scratch_dir):
+    with pytest.raises(ValueError, match="time zone"):
+        incremental.load_increment(fact, f"{scratch_dir}/fact", dt.datetime(2024, 3, 2))
+    fact.write.parquet(f"{scratch_dir}/source")
+    source = spark.read.parquet(f"{scratch_dir}/source")
+    from pyspark.sql import functions as F
+
+    plan = source.where(F.col("loadedat") <= F.timestamp_micros(F.lit(1)))._jdf.queryExecution().toString()
+    assert "LessThanOrEqual(loadedat" in plan
+
+
 def test_daily_cutoff_counts_late_lines_apart(spark, scratch_dir):
     folders = _arrivals(spark, f"{scratch_dir}/staging")
     target, checkpoint = f"{scratch_dir}/daily", f"{scratch_dir}/ck"
