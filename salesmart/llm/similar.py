@@ -83,8 +83,9 @@ def _chunks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def bit_map(shingles: np.ndarray) -> bytes:
-    """A bit for each shingle's hash, in a map of 2 to 4 bits per shingle."""
-    width = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+    """A bit for each shingle's hash, in a map of 2 to 4 bits per shingle, or 8 to 16 for short texts."""
+    room = 8 if len(shingles) <= 512 else 2
+    width = 1 << max(6, int(room * len(shingles) - 1).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[(shingles & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
@@ -206,8 +207,54 @@ def _led(keys: DataFrame) -> DataFrame:
 
 def _bounded(pairs: DataFrame, bits: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs (a, b) of documents whose sizes and bit maps leave the threshold possible."""
-    both = pairs.join(bits.toDF("a", "n", "bits"), "a").join(bits.toDF("b", "other_n", "other_bits"), "b")
-    return _within_bound(_comparable(both, threshold), threshold).select("a", "b")
+    both = _comparable(pairs.join(bits.toDF("a", "n", "bits"), "a").join(bits.toDF("b", "other_n", "other_bits"), "b"), threshold)
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(c.to_pylist() for c in batch.columns[2:]))
+            yield batch.select(["a", "b"]).filter(pa.array([may_reach(*row, threshold) for row in rows], pa.bool_()))
+
+    return both.select("a", "b", "n", "bits", "other_n", "other_bits").mapInArrow(bound, "a bigint, b bigint")
+
+
+def may_reach(n: int, bits: bytes, other_n: int, other_bits: bytes, threshold: Fraction) -> bool:
+    """Whether two sets can reach the threshold, by what each is sure to have that the other lacks."""
+    top, whole = threshold.numerator, threshold.numerator + threshold.denominator
+    least = top * (n + other_n)  # overlap * whole must come to this
+    return ((n - surely_absent(bits, other_bits)) * whole >= least
+            and (other_n - surely_absent(other_bits, bits)) * whole >= least)
+
+
+def _packed(members: DataFrame) -> DataFrame:
+    """The members of each group in rows of up to 128, so that a group is opened by reading few rows."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch.column(0).to_numpy()
+            cuts = np.flatnonzero(np.diff(group, prepend=group[:1] - 1)).tolist() if len(group) else []
+            parts = [(x, min(end, x + 128)) for start, end in zip(cuts, [*cuts[1:], len(group)]) for x in range(start, end, 128)]
+            starts = pa.array([x for x, _ in parts] + [len(group)], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(group[starts.to_numpy()[:-1]]), *(pa.ListArray.from_arrays(starts, c) for c in batch.columns[1:])],
+                                             ["b", "others", "sizes", "maps"])
+
+    return (members.select("grp", "doc_id", "n", "bits").repartition("grp").sortWithinPartitions("grp")
+            .mapInArrow(pack, "b bigint, others array<bigint>, sizes array<bigint>, maps array<binary>"))
+
+
+def _opened(queries: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs (a, b) of a document and a member of a group that it opens, as far as sizes and bit maps allow."""
+    top, whole = threshold.numerator, threshold.numerator + threshold.denominator
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = []
+            for row in zip(*batch.columns):
+                doc_id, n, bits, rest, others, sizes, maps = (x.as_py() for x in row)
+                pairs += [(doc_id, other) for other, size, held in zip(others, sizes, maps)
+                          if rest * whole >= top * (n + size) and may_reach(n, bits, size, held, threshold)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*pairs) if pairs else ((), ()))], ["a", "b"])
+
+    return (queries.join(_packed(members), "b").select("doc_id", "n", "bits", "rest", "others", "sizes", "maps")
+            .mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _comparable(rows: DataFrame, threshold: Fraction) -> DataFrame:
@@ -283,9 +330,7 @@ def similar_documents(docs: DataFrame, *, threshold: Fraction = Fraction(3, 4),
     unions = stored(_unions(members), "group-unions")
     queries = pairs.join(members.toDF("a", "doc_id", "n", "bits"), "a").join(unions.toDF("b", "other_bits"), "b")
     open_groups = _within_bound(queries, threshold).select("b", "doc_id", "n", "bits", "rest")
-    fits = F.col("rest") * (threshold.denominator + threshold.numerator) >= (F.col("n") + F.col("other_n")) * threshold.numerator
-    opened = _comparable(open_groups.join(members.toDF("b", "other", "other_n", "other_bits"), "b").where(fits), threshold)
-    found = _verified(_within_bound(opened, threshold).selectExpr("doc_id AS a", "other AS b"), docs, threshold, size)
+    found = _verified(_opened(open_groups, members, threshold), docs, threshold, size)
 
     classes = connected_components(copies.toDF("a", "b").unionAll(links).unionAll(found)).toDF("doc_id", "component")
     return rows.select("doc_id", F.col("n").alias("n_shingles")).join(classes, "doc_id", "left").select(
