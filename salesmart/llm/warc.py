@@ -8,11 +8,14 @@ needs, is skipped over without being read or decoded. Ask for columns with
 
 Writing gives one file per task, made visible under its final name only when the
 task is complete, and a list of the files of the whole write once all are there.
+Payloads are stored with the HTTP content encoding gzip, so that records can still be
+skipped over; digests and lengths are those of the payload before it.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import json
 import uuid
 from collections.abc import Iterator
@@ -88,7 +91,8 @@ class WarcReader(DataSourceReader):
                     row["payload"] = None
                     if payload_wanted and row["record_type"] == "response":
                         f.seek(at)
-                        row["payload"] = f.read(length).partition(b"\r\n\r\n")[2]
+                        head, _, body = f.read(length).partition(b"\r\n\r\n")
+                        row["payload"] = gzip.decompress(body) if b"\r\ncontent-encoding: gzip" in head.lower() else body
                     yield tuple(row[c] for c in self.columns)
                 at += length + 4
 
@@ -141,8 +145,10 @@ class Written(WriterCommitMessage):
 
 def _record(row: dict) -> bytes:
     payload = row["payload"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['payload_bytes']}\r\n\r\n"
-    body = http.encode() + (payload or b"")
+    content = gzip.compress(payload, 1, mtime=0) if payload else b""
+    encoding = "Content-Encoding: gzip\r\n" if content else ""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{encoding}Content-Length: {len(content)}\r\n\r\n"
+    body = http.encode() + content
     fields = {"WARC-Type": row["record_type"], "WARC-Record-ID": row["record_id"],
               "WARC-Date": row["record_date"], "WARC-Target-URI": row["target_uri"],
               "WARC-Payload-Digest": row["payload_digest"], "X-Payload-Length": row["payload_bytes"],
