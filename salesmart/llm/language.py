@@ -30,6 +30,8 @@ HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 UNKNOWN = "und"
 MAX_LANGUAGES = 64
 DOCS_AT_ONCE = 512
+#: Bytes whose n-grams are formed at a time, so that long texts need little more memory than short ones.
+BLOCK_BYTES = 1 << 19
 
 
 def _byte_table() -> np.ndarray:
@@ -44,16 +46,17 @@ def _byte_table() -> np.ndarray:
 _TABLE = _byte_table()
 
 
-def text_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams of the texts as 32-bit numbers, and the index of the text that each comes from."""
+def text_ngrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All n-grams of the texts as 32-bit numbers, and the index of the text that each comes from, in blocks."""
     parts = [(t or "").lower().encode("utf-8", "replace") for t in texts]
     data = _TABLE[np.frombuffer(b" " + b"   ".join(parts) + b"   ", np.uint8)]
-    grams = (data[:-3].astype(np.uint32) | data[1:-2].astype(np.uint32) << 8
-             | data[2:-1].astype(np.uint32) << 16 | data[3:].astype(np.uint32) << 24)
-    real = (data[1:-2] != 0x20) & (data[2:-1] != 0x20)
-    text = np.repeat(np.arange(len(parts)), [len(p) + 3 for p in parts])
-    text = np.concatenate([text, np.full(max(0, len(grams) - len(text)), len(parts) - 1)])[:len(grams)]
-    return grams[real], text[real]
+    ends = np.cumsum([len(p) + 3 for p in parts])
+    for start in range(0, len(data) - 3, BLOCK_BYTES):
+        block = data[start:start + BLOCK_BYTES + 3]
+        real = np.flatnonzero((block[1:-2] != 0x20) & (block[2:-1] != 0x20))
+        grams = (block[:-3].astype(np.uint32) | block[1:-2].astype(np.uint32) << 8
+                 | block[2:-1].astype(np.uint32) << 16 | block[3:].astype(np.uint32) << 24)
+        yield grams[real], np.searchsorted(ends, real + start, side="right")
 
 
 @dataclass
@@ -73,12 +76,14 @@ class LanguageFilter:
         return cls(languages, masks, np.array(filled) ** len(HASHES))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        grams, text = text_ngrams(texts)
-        found = np.full(len(grams), ~np.uint64(0))
-        for slot in _slots(grams, len(self.masks)):
-            found &= self.masks[slot]
-        total = np.bincount(text, minlength=len(texts)).astype(float)
-        hits = np.stack([np.bincount(text, found >> np.uint64(i) & np.uint64(1), len(texts)) for i in range(len(self.languages))], 1)
+        total, hits = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
+        for grams, text in text_ngrams(texts):
+            found = np.full(len(grams), ~np.uint64(0))
+            for slot in _slots(grams, len(self.masks)):
+                found &= self.masks[slot]
+            total += np.bincount(text, minlength=len(texts))
+            for i in range(len(self.languages)):
+                hits[:, i] += np.bincount(text, found >> np.uint64(i) & np.uint64(1), len(texts))
         share = (hits / np.maximum(total, 1)[:, None] - self.chance) / (1 - np.minimum(self.chance, 0.999))
         best = share.argmax(1)
         score = np.clip(share[np.arange(len(texts)), best], 0, 1)
@@ -105,12 +110,13 @@ def learn_languages(docs: DataFrame, *, min_share: float = 2e-5, rival: float =
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 part = batch.slice(at, DOCS_AT_ONCE)
                 langs = np.array(part.column(1).to_pylist(), object)
-                grams, text = text_ngrams(part.column(0).to_pylist())
-                for lang in set(langs):
-                    parts = totals.setdefault(lang, [])
-                    parts.append(np.unique(grams[langs[text] == lang], return_counts=True))
-                    if len(parts) > 16:
-                        totals[lang] = [_added(parts)]
+                for grams, text in text_ngrams(part.column(0).to_pylist()):
+                    own = langs[text]
+                    for lang in set(own):
+                        parts = totals.setdefault(lang, [])
+                        parts.append(np.unique(grams[own == lang], return_counts=True))
+                        if len(parts) > 16:
+                            totals[lang] = [_added(parts)]
         for lang, parts in totals.items():
             grams, counts = _added(parts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(counts)],

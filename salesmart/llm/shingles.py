@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
 WORDS_PER_SHINGLE = 5
+#: Bytes hashed at a time, so that long texts need little more memory than short ones.
+BLOCK_BYTES = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -41,6 +44,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+def _blocks(gap: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches that begin and end with a gap between words; neighbours share that gap."""
+    start = 0
+    while start < len(gap) - 1:
+        end = min(start + BLOCK_BYTES, len(gap) - 1)
+        end += int(gap[end:].argmax())
+        yield start, end + 1
+        start = end
+
+
+def _block_words(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte of each word of a block."""
+    room = max(2 * BLOCK_BYTES, 1 << len(data).bit_length())
+    starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
+    ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTER[data] * _powers(int(_BASE), room)[:len(data)])])
+    return mixed((sums[ends] - sums[starts]) * _powers(int(_BASE_INVERSE), room)[starts]), starts
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of the texts in order, and where each text's words start (one entry more).
 
@@ -48,14 +70,14 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
-    room = 1 << int(len(data)).bit_length()
     gap = SPACE[data]
-    starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
-    ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTER[data] * _powers(int(_BASE), room)[:len(data)])])
-    words = mixed((sums[ends] - sums[starts]) * _powers(int(_BASE_INVERSE), room)[starts])
+    words, starts = [], []
+    for a, b in _blocks(gap):
+        found, at = _block_words(data[a:b], gap[a:b])
+        words.append(found)
+        starts.append(at + a)
     text_starts = np.cumsum([1, *(len(p) + 1 for p in parts)])
-    return words, np.searchsorted(starts, text_starts)
+    return np.concatenate(words), np.searchsorted(np.concatenate(starts), text_starts)
 
 
 def shingle_hashes(words: np.ndarray, size: int = WORDS_PER_SHINGLE) -> np.ndarray:

@@ -35,6 +35,8 @@ from salesmart.llm.storage import small_or_shuffled, stored
 BUCKETS = 1 << 22
 CHUNK = 1 << 14
 DOCS_AT_ONCE = 64
+#: Documents whose matrix rows are formed at a time; each has about a hundred.
+ROWS_AT_ONCE = 1024
 #: Odd multipliers whose least products are the keys that gather similar documents.
 KEYS = np.random.default_rng(8).integers(1, 1 << 62, 8).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -136,14 +138,16 @@ def _group_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
 
     def matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare = [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
-            each = [len(x) for x in rare]
-            held = pa.table({"shingle": np.concatenate(rare), "grp": np.repeat(batch.column(0).to_numpy(), each),
-                             "n": np.repeat(batch.column(1).to_numpy(), each)})
-            before = np.arange(len(held)) - np.repeat(np.cumsum(each) - each, each)
-            held = held.append_column("rest", pa.array(held["n"].to_numpy() - before))
-            held = held.group_by(["shingle", "grp"]).aggregate([("n", "min"), ("n", "max"), ("rest", "max")])
-            yield from held.rename_columns(["shingle", "grp", "low", "high", "rest"]).cast(schema).to_batches()
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                rare = [np.frombuffer(x, np.int64) for x in part.column(2).to_pylist()]
+                each = [len(x) for x in rare]
+                held = pa.table({"shingle": np.concatenate(rare), "grp": np.repeat(part.column(0).to_numpy(), each),
+                                 "n": np.repeat(part.column(1).to_numpy(), each)})
+                before = np.arange(len(held)) - np.repeat(np.cumsum(each) - each, each)
+                held = held.append_column("rest", pa.array(held["n"].to_numpy() - before))
+                held = held.group_by(["shingle", "grp"]).aggregate([("n", "min"), ("n", "max"), ("rest", "max")])
+                yield from held.rename_columns(["shingle", "grp", "low", "high", "rest"]).cast(schema).to_batches(max_chunksize=1 << 16)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of a shingle come together; groups met so far are kept for the shingle being read."""
