@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections import defaultdict
 
@@ -103,14 +104,46 @@ def test_forecast_matches_a_direct_fit(spark):
                 sales[t] = sales.get(t, 0.0) + r[5]
         ts = np.arange(min(sales), max(sales) + 1)
         ys = np.array([sales.get(int(t), 0.0) for t in ts])
-        b, a = np.polyfit(ts, ys, 1)
-        resid = defaultdict(list)
-        for t, y in zip(ts, ys):
-            resid[int(t) % 12].append(y - (a + b * t))
+        lines = np.array([2.0 if int(t) in sales else 0.0 for t in ts])  # both categories have a line in each month but one
+        b, a = np.polyfit(ts, ys, 1, w=np.sqrt(lines))
         rows = sorted((r for r in got if r["category"] == category), key=lambda r: (r["year"], r["month"]))
         for i, r in enumerate(rows):
             t = int(ts[-1]) + 1 + i
-            season = float(np.mean(resid[t % 12])) if resid[t % 12] else 0.0
+            own = lines * (ts % 12 == t % 12)
+            factor = (own @ ys) / (own @ (a + b * ts)) if own.any() else 1.0
             assert (r["year"], r["month"]) == (t // 12, t % 12 + 1)
-            assert math.isclose(r["forecast_sales"], a + b * t + season, rel_tol=1e-9, abs_tol=1e-6)
+            assert math.isclose(r["forecast_sales"], (a + b * t) * factor, rel_tol=1e-9, abs_tol=1e-6)
             assert r["history_months"] == len(ts)
+
+
+def _plain_fit(history, months):
+    """An unweighted trend plus the mean residual of each calendar month."""
+    t, y = (np.array(c, float) for c in zip(*history))
+    b, a = np.polyfit(t, y, 1)
+    rest = y - a - b * t
+    return [a + b * m + rest[t % 12 == m % 12].mean() for m in months]
+
+
+def test_forecast_holds_up_on_months_held_back(spark, data_dir):
+    star = load_star(spark, f"{data_dir}/sf0.1")
+    rows = forecast.category_monthly_sales(star).collect()
+    weight = {r.t: r.weight for r in rows}
+    last = max(t for t, n in weight.items() if n > np.median(list(weight.values())) / 2)  # the last month that is complete
+    months = range(last - 5, last + 1)
+    cutoff = months[0] // 12 * 10000 + (months[0] % 12 + 1) * 100
+    earlier = dataclasses.replace(star, fact=star.fact.where(F.col("salesorderdatekey") < cutoff))
+    got, plain, before, real = (dict.fromkeys(months, 0.0) for _ in range(4))
+    for r in forecast.monthly_category_sales_forecast(earlier).collect():
+        got[r.year * 12 + r.month - 1] += r.forecast_sales
+    for category in {r.category for r in rows}:
+        history = {r.t: r.sales for r in rows if r.category == category}
+        for t, y in zip(months, _plain_fit([x for x in history.items() if x[0] < months[0]], months)):
+            plain[t] += y
+            before[t] += history[t - 12]
+            real[t] += history[t]
+
+    def error(found):
+        return np.mean([abs(found[t] - real[t]) / real[t] for t in months])
+
+    assert error(got) < error(plain)
+    assert error(got) < error(before)
