@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.shingles import WORDS_PER_SHINGLE, shingle_sets
-from salesmart.llm.storage import small_or_shuffled, stored
+from salesmart.llm.storage import small_batches, small_or_shuffled, stored
 
 BUCKETS = 1 << 22
 CHUNK = 1 << 14
@@ -72,7 +72,8 @@ def frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
         yield _chunks(totals)
 
     schema = "chunk int, counts binary"
-    rows = docs.select("doc_id", "text").mapInArrow(count, schema).repartition(16, "chunk").mapInArrow(add, schema).collect()
+    with small_batches(docs.sparkSession):
+        rows = docs.select("doc_id", "text").mapInArrow(count, schema).repartition(16, "chunk").mapInArrow(add, schema).collect()
     counts = np.zeros((BUCKETS // CHUNK, CHUNK), np.int64)
     for row in rows:  # a fixed number of rows, however many documents there are
         counts[row.chunk] = np.frombuffer(row.counts, np.int64)
