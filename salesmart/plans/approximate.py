@@ -40,9 +40,16 @@ FROM factsalesorder f JOIN dimdate d ON f.{KEY} = d.datekey GROUP BY d.year, d.m
 
 
 def approx_distinct_orders_by_category(star: Star) -> DataFrame:
-    """Estimated distinct orders per product category (exact text; null is one group)."""
-    joined = join_on_key(star.fact.select("productkey", "salesorderkey"), star.product, "productkey", ["category"])
-    return joined.groupBy("category").agg(_distinct_estimate("salesorderkey").alias("orders_estimate"))
+    """Estimated distinct orders per product category (exact text; null is one group).
+
+    Each product's orders become one sketch before the join, so a product with
+    very many lines never meets it; a category's sketches are then united.
+    """
+    per_product = (star.fact.where(F.col("productkey").isNotNull())
+                   .groupBy("productkey").agg(F.hll_sketch_agg("salesorderkey", HLL_LG_K).alias("_orders")))
+    joined = join_on_key(per_product, star.product, "productkey", ["category"])
+    return joined.groupBy("category").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_orders")).cast("double").alias("orders_estimate"))
 
 
 APPROX_DISTINCT_ORDERS_BY_CATEGORY_EXACT_SQL = """

@@ -262,11 +262,12 @@ def basket_size_distribution(star: Star) -> DataFrame:
     """How many orders hold 0, 1, 2, ... distinct products, with their share of all orders.
 
     Two grouped aggregations: distinct products per order (split across tasks
-    on (order, product) first), then orders per size.
+    on (order, product) first), then orders per size. The total is summed over the
+    result, which has one row per size.
     """
     sizes = star.fact.groupBy("salesorderkey").agg(F.count_distinct("productkey").alias("products"))
     counts = sizes.groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
-    total = star.fact.select(F.count_distinct("salesorderkey")).scalar()
+    total = F.sum("orders").over(Window.partitionBy())
     return counts.withColumn("share", (F.col("orders") / total).cast("double"))
 
 
