@@ -47,9 +47,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document, as little-endian unsigned 32-bit integers."""
+    """The token ids of every document, as little-endian unsigned 32-bit integers, and the digest of the text they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.encode_texts(docs, vocabulary, decode=False).drop("decoded")
+    return bpe.encode_texts(docs, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -5,6 +5,7 @@ All texts, keys and tokens here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -12,6 +13,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from salesmart.llm import bpe, contamination, language, packed_ids, perplexity, secret_scan, warc
 
 SCHEMA = "doc_id bigint, text string, lang string, score string"
@@ -181,3 +183,8 @@ def test_character_model_is_a_distribution_and_tells_noise(spark):
     rows = {r.doc_id: r for r in perplexity.judge_quality(docs, docs.where("doc_id < 5").select("doc_id")).collect()}
     assert all(rows[i].keep for i in range(5)) and not rows[8].keep
     assert rows[9].perplexity is None and rows[8].perplexity > 10 * rows[0].perplexity
+
+
+def test_pipeline_decodes_the_tokens_of_every_document(odd):
+    rows = corpus_pipeline.encode_tokens(odd.sparkSession, odd, "").collect()
+    assert sorted((r.doc_id, r.decoded_sha256) for r in rows) == sorted((i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t, _, _ in ODD)
