@@ -2,7 +2,9 @@
 
 Patterns find the known shapes. Other candidate strings are read with a sliding
 window whose Shannon entropy is kept up to date from the counts of the character
-that leaves and the one that enters. Each character class has its own threshold;
+that leaves and the one that enters. Each character class has its own threshold. A
+value that is joined to a name, and every part between signs, is also judged by its
+own class, and found up to its ends;
 spans on the allow-list (identifiers, counting sequences, placeholders) are
 suppressed, but a span that a pattern found always stays.
 """
@@ -22,6 +24,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Strings long enough for the entropy window.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}")
+#: What a candidate is made of: values behind names, with their padding, and parts between signs.
+PIECES = (re.compile(r"[^=]{24,}=*"), re.compile(r"[A-Za-z0-9]{24,}"))
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 24
 #: Character classes, narrowest first, with the bits per character from which a window is suspect.
@@ -61,6 +65,24 @@ def entropy_spans(candidate: str, threshold: float) -> Iterator[tuple[int, int]]
         yield start, end
 
 
+def suspect_spans(candidate: str, allowed: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The stretches of high entropy in a candidate, as a whole and in each of its pieces."""
+    if allowed.fullmatch(candidate):
+        return
+    pieces = {m.span() for pattern in PIECES for m in pattern.finditer(candidate)}
+    for at, to in sorted({(0, len(candidate)), *pieces}):
+        piece = candidate[at:to]
+        threshold = next(bits for kind, bits in CLASSES if kind.fullmatch(piece))
+        if threshold == math.inf or allowed.fullmatch(piece):
+            continue
+        for start, end in entropy_spans(piece, threshold):
+            # What is left of a value on either side, if too short for a window of its own, belongs to the span.
+            stop = piece.find("=", end, end + WINDOW)
+            end = stop if stop >= 0 else len(piece) if len(piece) - end < WINDOW else end
+            start = piece.rfind("=", max(0, start - WINDOW), start) + 1 or (0 if start < WINDOW and (at, to) in pieces else start)
+            yield at + start, at + end
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[Span]:
     """Spans (kind, start, end) in code points, by start and then kind; of each kind they never overlap."""
     found: list[Span] = []
@@ -73,10 +95,15 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[Span]:
         found += [("hex", at + m.start(), at + m.end()) for m in HEX.finditer(s)]
     known = sorted(found, key=lambda x: x[1])
     for at, s in candidates:
-        threshold = next(bits for kind, bits in CLASSES if kind.fullmatch(s))
-        for start, end in () if threshold == math.inf or allowed.fullmatch(s) else entropy_spans(s, threshold):
-            if not any(a <= at + start and at + end <= b for _, a, b in known):
-                found.append(("entropy", at + start, at + end))
+        last = -1
+        for start, end in sorted(suspect_spans(s, allowed)):
+            if any(a <= at + start and at + end <= b for _, a, b in known):
+                continue
+            if start <= last:  # pieces of one candidate overlap
+                _, start, _ = found.pop()
+                start, end = start - at, max(end, last)
+            found.append(("entropy", at + start, at + end))
+            last = end
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -188,3 +188,20 @@ def test_character_model_is_a_distribution_and_tells_noise(spark):
 def test_pipeline_decodes_the_tokens_of_every_document(odd):
     rows = corpus_pipeline.encode_tokens(odd.sparkSession, odd, "").collect()
     assert sorted((r.doc_id, r.decoded_sha256) for r in rows) == sorted((i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t, _, _ in ODD)
+
+
+def test_unquoted_values_behind_names_are_covered_whole():
+    allow = re.compile("|".join(f"(?:{x})" for x in secret_scan.ALLOWED), re.S)
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Made-up keys: upper-case hex, short lower-case hex, letters and digits, and base64.
+    for alphabet, size in (("0123456789ABCDEF", 40), ("0123456789abcdef", 30), (letters + letters.upper() + "0123456789", 40),
+                           (letters + letters.upper() + "0123456789+/", 44)):
+        alone = 0
+        for _ in range(500):
+            key = "".join(rng.choices(alphabet, k=size))
+            if secret_scan.find_secrets(f'"{key}"', allow):  # a few random keys repeat too many characters to stand out
+                alone += 1
+                spans = secret_scan.find_secrets(f"export PRIVATE_KEY={key} # made up", allow)
+                assert any(a <= 19 and b >= 19 + size for _, a, b in spans), key
+        assert alone > 480, alphabet
