@@ -35,7 +35,7 @@ CACHE_ENTRIES = 500_000
 CACHED_CHARS = 48
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable stand-in of each byte in the vocabulary file.
 
     Printable Latin-1 characters stand for themselves; the other bytes take the
@@ -52,7 +52,7 @@ class BytePairCodec:
     def __init__(self, vocabulary_json: str):
         model = json.loads(vocabulary_json)
         vocabulary = model["model"]["vocab"]
-        letters = _byte_letters()
+        letters = byte_letters()
         byte_of = {c: b for b, c in enumerate(letters)}
         self.first = [vocabulary.get(c) for c in letters]
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"])

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, contamination, language, neighbours, packed_ids, passages, perplexity, secret_scan, similar, warc
+from salesmart.llm import (
+    alignment, bpe, contamination, language, neighbours, packed_ids, packing, passages, perplexity, secret_scan, similar, warc)
 from salesmart.session import work_root
 
 
@@ -85,3 +86,17 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in sequences of 1024, with a digest of each piece."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.score_links(alignment.align_texts(_table(spark, folder, "documents"), *vocabularies, digests_only=True))
