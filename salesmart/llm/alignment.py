@@ -1,8 +1,8 @@
 """How the tokens of two vocabularies line up in the same texts.
 
 One vocabulary is a byte-level BPE read by ``tokenizers``, the other a BPE with byte
-fallback read by ``sentencepiece``. Character offsets of the first and byte spans of the
-second give coarse cuts, where whole characters end under both. Tokens that hold
+fallback read by ``sentencepiece``. The character offsets that both libraries return
+give coarse cuts, where whole characters end under both. Tokens that hold
 parts of a character have no clean offsets, so what lies between two cuts is cut further by
 the bytes that its tokens stand for.
 
@@ -39,7 +39,7 @@ WORDS = re.compile(
 #: A piece that would join two such parts.
 JOINING = re.compile(rf"[\t\n]|[^▁ ][▁ ]|[{LETTERS}][.,]")
 #: A task keeps up to twice so many words of up to so many characters.
-KEPT_WORDS, KEPT_CHARS = 150_000, 48
+KEPT_WORDS, KEPT_CHARS = 250_000, 48
 DOCS_AT_ONCE = 64
 #: Links of a document: the first vocabulary's id << 32 | the second one's, and how often both are linked.
 LINK = np.dtype([("pair", "<i8"), ("n", "<i8")])
@@ -73,13 +73,18 @@ class Aligner:
     def align(self, texts: list[str]) -> list[tuple | None]:
         """For each text the numbers of tokens (two), the groups as text and the links; None if it has no tokens."""
         split = [(WORDS.findall(" " + t) if self.by_word else [" " + t]) if t else [] for t in texts]
-        found = {w: self.known.get(w) or self.older.get(w) for w in set(chain.from_iterable(split))}
-        new = [w for w, x in found.items() if x is None]
-        found.update(zip(new, self._align_words(new)))
         if len(self.known) > KEPT_WORDS:  # words not met since the last change are forgotten
             self.known, self.older = {}, self.known
-        self.known.update((w, x) for w, x in found.items() if len(w) <= KEPT_CHARS)
-        return [self._joined([found[w] for w in words]) for words in split]
+        new = set(chain.from_iterable(split)).difference(self.known)
+        met = {w: x for w in new if (x := self.older.get(w))}
+        self.known |= met
+        new = list(new.difference(met))
+        self.known.update(zip(new, self._align_words(new)))
+        done = [self._joined([*map(self.known.__getitem__, words)]) for words in split]
+        for word in new:
+            if len(word) > KEPT_CHARS:
+                del self.known[word]
+        return done
 
     @staticmethod
     def _joined(words: list[tuple]) -> tuple | None:
@@ -97,44 +102,45 @@ class Aligner:
     def _align_words(self, words: list[str]) -> Iterator[tuple]:
         # A text is read with a space before it unless it is empty. Words that start with none follow a line feed, which merges with nothing.
         spaced = [w.startswith(" ") and w != " " for w in words]
-        second = self.second.encode([w[1:] if s else "\n" + w for w, s in zip(words, spaced)], return_type="proto", num_threads=1)
+        second = self.second.encode([w[1:] if s else "\n" + w for w, s in zip(words, spaced)], return_type="offset_mapping", num_threads=1)
         for word, space, a, b in zip(words, spaced, self.first.encode_batch(words, add_special_tokens=False), second):
-            pieces = [(p.id, p.begin, p.end) for p in b.pieces][0 if space else 2:]
-            shift = 1 if space else -1
-            yield self._align_word(word, a.ids, a.offsets, [p[0] for p in pieces], [(s + shift, e + shift) for _, s, e in pieces])
+            skipped, shift = (0, 1) if space else (2, -1)
+            yield self._align_word(word, a.ids, a.offsets, b["ids"][skipped:], [(s + shift, e + shift) for s, e in b["offsets"][skipped:]])
 
     def _align_word(self, word: str, a: list[int], a_spans: list, b: list[int], b_spans: list) -> tuple:
         whole = word.encode()
         a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
         if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
             return None, b"", b""
-        if len(whole) > len(word):  # characters to bytes
-            before = [0, *accumulate(len(c.encode()) for c in word)]
-            a_spans = [(before[s], before[e]) for s, e in a_spans]
-        cuts_a, cuts_b = _clean_cuts(a_spans), _clean_cuts(b_spans)
-        groups, i, j = [], 0, 0
+        texts, links, i, j = [], [], 0, 0
+        cuts_a = _clean_cuts(a_spans) if len(a) > 1 < len(b) else {}
+        cuts_b = _clean_cuts(b_spans) if cuts_a else {}
         for k, m in [*((k, cuts_b[at]) for at, k in cuts_a.items() if at in cuts_b), (len(a), len(b))]:
-            if k - i > 1 and m - j > 1:
-                ends_a = {at: x for x, at in enumerate(accumulate(map(len, a_bytes[i:k])), i + 1)}
+            if k - i == 1 == m - j:
+                texts.append(f"{a[i]}|{b[j]}")
+                links += a[i] << 32 | b[j], 1
+            elif k - i == 1 or m - j == 1:
+                _link(a[i:k], b[j:m], texts, links)
+            else:
                 ends_b = {at: x for x, at in enumerate(accumulate(map(len, b_bytes[j:m])), j + 1)}
-                for at, x in ends_a.items():
+                for x, at in enumerate(accumulate(map(len, a_bytes[i:k])), i + 1):
                     if at in ends_b:
-                        groups.append((a[i:x], b[j:ends_b[at]]))
+                        _link(a[i:x], b[j:ends_b[at]], texts, links)
                         i, j = x, ends_b[at]
-            else:
-                groups.append((a[i:k], b[j:m]))
             i, j = k, m
-        text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        links: Counter = Counter()
-        for x, y in groups:
-            if len(x) == len(y) == 1:
-                links[x[0] << 32 | y[0]] += 1
-            else:
-                y = Counter(y).items()
-                for id_a, n in Counter(x).items():
-                    for id_b, m in y:
-                        links[id_a << 32 | id_b] += n * m
-        return text, struct.pack("<2i", len(a), len(b)), struct.pack(f"<{2 * len(links)}q", *chain.from_iterable(links.items()))
+        return ";".join(texts), struct.pack("<2i", len(a), len(b)), struct.pack(f"<{len(links)}q", *links)
+
+
+def _link(a: list[int], b: list[int], texts: list[str], links: list[int]) -> None:
+    """Add one group: its text, and each pair of ids with its number of links."""
+    texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+    if len(a) * len(b) > 64:  # a long group repeats its ids
+        counts = Counter(b).items()
+        links += chain.from_iterable((x << 32 | y, n * m) for x, n in Counter(a).items() for y, m in counts)
+    else:
+        for x in a:
+            for y in b:
+                links += x << 32 | y, 1
 
 
 def _clean_cuts(spans: list[tuple[int, int]]) -> dict[int, int]:
