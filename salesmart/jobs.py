@@ -8,11 +8,16 @@ others. Jobs that store tables write under :func:`salesmart.session.work_root`.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart import mart
-from salesmart.plans import analytics, approximate, baskets, customer_changes, customers, forecast, lookups, quality, reports, summaries
+from salesmart import mart, mart_refresh
+from salesmart.plans import (
+    analytics, approximate, baskets, clean_star, customer_changes, customers, forecast, lifecycle, lookups, quality, recommendations,
+    reports, residence, summaries)
 from salesmart.session import work_root
 from salesmart.sinks import incremental, partitioned, versions
 from salesmart.sinks.tables import ensure_namespace, write_if_absent
@@ -423,3 +428,34 @@ def run_customer_history_scd2(spark: SparkSession, source: str) -> DataFrame:
     versions.commit_version(conflicts, f"{path}/_quarantine")
     versions.commit_version(history, path)
     return versions.read_current(spark, path)
+
+
+def run_refresh_sales_mart(spark: SparkSession, source: str, built_until: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Build the mart from the lines that arrived before ``built_until``, then refresh it for the rest."""
+    star, root = _star(spark, source), work_root(spark, "mart")
+    mart.build_sales_mart(spark, replace(star, fact=star.fact.where(F.col("loadedat") < F.lit(built_until))), root)
+    return mart_refresh.refresh_sales_mart(spark, star, root, built_until)
+
+
+def run_publish_clean_star(spark: SparkSession, source: str) -> DataFrame:
+    return clean_star.publish_clean_star(spark, _star(spark, source), work_root(spark, "clean-star"))
+
+
+def run_recommend_products(spark: SparkSession, source: str) -> DataFrame:
+    return recommendations.recommend_products(_star(spark, source))
+
+
+def run_sales_by_country_at_order(spark: SparkSession, source: str) -> DataFrame:
+    return residence.sales_by_country_at_order(_star(spark, source), spark.read.parquet(f"{source}/customerdelivery.parquet"))
+
+
+def run_customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
+    return lifecycle.customer_lifetime_value(_star(spark, source))
+
+
+def run_category_buyer_overlap(spark: SparkSession, source: str) -> DataFrame:
+    return approximate.category_buyer_overlap(_star(spark, source))
+
+
+def run_repurchase_survival(spark: SparkSession, source: str) -> DataFrame:
+    return lifecycle.repurchase_survival(_star(spark, source))

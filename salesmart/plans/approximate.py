@@ -13,11 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import is_real_date_key, key_year
+from salesmart.functions.text import strip_space
 from salesmart.operators.joins import join_calendar, join_on_key
+from salesmart.operators.lineage import materialised
+from salesmart.plans.sqltext import key_year as key_year_sql
+from salesmart.plans.sqltext import valid_key
 from salesmart.sources.star import Star
 
 KEY = "salesorderdatekey"
 HLL_LG_K = 14
+THETA_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
@@ -92,3 +98,36 @@ GROUP BY productkey HAVING COUNT(*) > {share} * (SELECT COUNT(*) FROM factsaleso
 
 
 HEAVY_HITTER_PRODUCTS_SQL = heavy_hitter_products_sql()
+
+
+def category_buyer_overlap(star: Star) -> DataFrame:
+    """Estimated customers per order year who buy from both of two categories (trimmed, lower case).
+
+    The customers of each product and year become one theta sketch, which are united per category. Sketches of two
+    categories are intersected, so customers are never joined; a category and year has one row. An intersection
+    is estimated within about 3 / sqrt(2^THETA_LG_K) of the union. Columns: order_year, category_a, category_b
+    (a before b), buyers_a, buyers_b, buyers_both.
+    """
+    buyers = (star.fact.where(F.col("customerkey").isNotNull() & F.col("productkey").isNotNull() & is_real_date_key(KEY))
+              .groupBy("productkey", key_year(KEY).alias("order_year")).agg(F.theta_sketch_agg("customerkey", THETA_LG_K).alias("buyers")))
+    categories = (star.product.select("productkey", F.lower(strip_space(F.col("category"))).alias("category"))
+                  .where("category IS NOT NULL").distinct())
+    united = materialised(buyers.join(categories, "productkey").groupBy("order_year", "category")
+                          .agg(F.theta_union_agg("buyers", THETA_LG_K).alias("buyers")))
+    a, b = (united.select("order_year", F.col("category").alias(f"category_{x}"), F.col("buyers").alias(x)) for x in "ab")
+    estimate = F.theta_sketch_estimate
+    return a.join(b, "order_year").where("category_a < category_b").select(
+        "order_year", "category_a", "category_b", *(estimate(x).cast("double").alias(f"buyers_{x}") for x in "ab"),
+        estimate(F.theta_intersection("a", "b")).cast("double").alias("buyers_both"))
+
+
+CATEGORY_BUYER_OVERLAP_EXACT_SQL = f"""
+WITH b AS (SELECT DISTINCT {key_year_sql(KEY)} AS y, lower(trim(p.category)) AS g, f.customerkey AS c
+           FROM factsalesorder f JOIN dimproduct p ON f.productkey = p.productkey
+           WHERE f.customerkey IS NOT NULL AND p.category IS NOT NULL AND {valid_key(KEY)}),
+n AS (SELECT y, g, COUNT(*) AS n FROM b GROUP BY ALL),
+o AS (SELECT s.y, s.g AS a, t.g AS b, COUNT(*) AS n FROM b s JOIN b t ON s.y = t.y AND s.c = t.c AND s.g < t.g GROUP BY ALL)
+SELECT s.y AS order_year, s.g AS category_a, t.g AS category_b, CAST(s.n AS DOUBLE) AS buyers_a, CAST(t.n AS DOUBLE) AS buyers_b,
+       CAST(COALESCE(o.n, 0) AS DOUBLE) AS buyers_both
+FROM n s JOIN n t ON s.y = t.y AND s.g < t.g LEFT JOIN o ON o.y = s.y AND o.a = s.g AND o.b = t.g
+"""

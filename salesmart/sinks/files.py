@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -34,28 +36,47 @@ def has_content(spark: SparkSession, path: str) -> bool:
 
 
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file holding ``text`` unless one with content already exists.
+    """Create a small file holding ``text`` unless a file of that name exists; False if one does.
 
-    Returns False when the file was already there. Creation does not
-    overwrite, so two writers racing for the same marker cannot both win. An
-    empty file, left by a writer that stopped before filling it, is replaced.
+    The text is written under a hidden name of its own, which then gets its final name
+    without overwriting. So a visible file is never empty or half-written, of several
+    writers only one succeeds, and a writer that stops earlier leaves no visible file.
     """
-    fs, p = _fs_path(spark, path)
-    if has_content(spark, path):
+    fs, target = _fs_path(spark, path)
+    if fs.exists(target):
         return False
+    target = fs.makeQualified(target)
+    source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(source, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
     try:
-        out = fs.create(p, bool(fs.exists(p)))
+        _name_once(spark, fs, source, target)
     except Exception:
-        if fs.exists(p):
+        if fs.exists(target):
             return False
         raise
-    try:
-        out.write(bytearray(text.encode("utf-8")))
     finally:
-        out.close()
+        if fs.exists(source):
+            fs.delete(source, False)
     return True
 
 
+def _name_once(spark: SparkSession, fs, source, target) -> None:
+    """Give a file its final name, or fail if that exists."""
+    jvm = spark.sparkContext._jvm
+    if fs.getScheme() == "file":  # renaming a local file may overwrite; a link never does
+        link = [jvm.java.nio.file.Path.of(p.toUri()) for p in (target, source)]
+        jvm.java.nio.file.Files.createLink(*link)
+        return
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs_path(spark, path)
     stream = fs.open(p)

@@ -12,9 +12,12 @@ folder (its ``_SUCCESS`` file is there) does the job create the table's
 Readers only ever see a committed folder, a rerun never rewrites a complete
 table, and a stopped write is redone in a new folder without touching the old
 one. The marker is created without overwrite, so two runs racing for a table
-cannot both commit. An empty marker, left by a run that stopped while writing
-it, counts as none. :func:`register_table` makes a stored table known to the
-catalog for SQL; it never changes an entry that exists.
+cannot both commit.
+
+:func:`replace_rows` gives a complete table new rows as its next version (see
+:mod:`salesmart.sinks.versions`), which readers see from its commit on.
+:func:`register_table` makes a stored table known to the catalog for SQL; it
+never changes an entry that exists.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.sinks import files
+from salesmart.sinks import files, versions
 
 MARKER = "_COMMITTED"
 _IDENTIFIER = re.compile(r"^[A-Za-z0-9_]+$")
@@ -79,7 +82,8 @@ def table_state(spark: SparkSession, table: StoredTable) -> str:
 
 
 def _data_folder(spark: SparkSession, table: StoredTable) -> str:
-    return f"{table.folder}/{files.read_text(spark, table.marker).strip()}"
+    latest = versions.current_version(spark, table.folder)
+    return f"{table.folder}/{latest[1] if latest else files.read_text(spark, table.marker).strip()}"
 
 
 def register_table(spark: SparkSession, table: StoredTable) -> bool:
@@ -97,6 +101,13 @@ def read_stored(spark: SparkSession, table: StoredTable) -> DataFrame:
     return spark.read.parquet(_data_folder(spark, table))
 
 
+def replace_rows(df: DataFrame, table: StoredTable) -> int:
+    """Store ``df`` as the next version of a complete table; returns the version's number."""
+    if table_state(df.sparkSession, table) != "complete":
+        raise ValueError(f"{table.namespace}.{table.name} has not been stored yet")
+    return versions.commit_version(df, table.folder)
+
+
 def write_if_absent(df: DataFrame, root: str, namespace: str, name: str) -> tuple[bool, DataFrame]:
     """Store ``df`` as ``namespace.name`` unless a complete table of that name exists.
 

@@ -1,4 +1,4 @@
-"""A table stored as numbered versions, each replacing the last in one commit.
+"""A table, or a set of tables, stored as numbered versions, each replacing the last in one commit.
 
 The table folder holds data folders and a ``_versions`` folder with one small
 file per version, numbered 1, 2, 3, ..., naming that version's data folder.
@@ -11,6 +11,7 @@ nothing. Two writers racing for one number cannot both commit.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,11 +50,30 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
 
 def commit_version(df: DataFrame, path: str) -> int:
     """Write ``df`` as the table's next version; returns its number."""
-    spark = df.sparkSession
+    return _commit(df.sparkSession, path, lambda folder: df.write.mode("errorifexists").parquet(folder))
+
+
+def commit_tables(tables: dict[str, DataFrame], path: str) -> int:
+    """Write several tables as the next version of a set, which readers see together or not at all."""
+    def write(folder: str) -> None:
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return _commit(next(iter(tables.values())).sparkSession, path, write)
+
+
+def read_tables(spark: SparkSession, path: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named tables of the set's latest version."""
+    current = current_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no version of {path} has been committed")
+    return {name: spark.read.parquet(f"{path.rstrip('/')}/{current[1]}/{name}") for name in names}
+
+
+def _commit(spark: SparkSession, path: str, write: Callable[[str], None]) -> int:
     taken = [int(n) for n in files.list_names(spark, _folder(path)) if n.isdigit()]
     number = max(taken, default=0) + 1
     data = f"data-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{data}")
+    write(f"{path.rstrip('/')}/{data}")
     if not files.create_once(spark, f"{_folder(path)}/{number}", data):
         raise ConcurrentWriteError(f"version {number} of {path} was committed by another writer")
     return number

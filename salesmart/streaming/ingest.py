@@ -3,9 +3,9 @@
 A re-delivered copy equals a row read before it in every column, nulls equal to
 nulls. Rows may come in any order and any time after others, so nothing is dropped
 for being late. Copies share their arrival time, so a micro-batch is compared only
-with the stored rows of its own arrival days; no row is held as state.
+with the stored rows of its own arrival months; no row is held as state.
 
-Each micro-batch is written to a folder of its own, partitioned by arrival day, and
+Each micro-batch is written to a folder of its own, partitioned by arrival month, and
 becomes visible when a small file that names the folder is created. A batch that
 Spark replays after a stop finds that file and adds nothing; one that stopped before
 it is written again to a new folder.
@@ -25,7 +25,7 @@ from salesmart.sinks import files
 from salesmart.sources.star import FACT_SCHEMA
 
 BATCHES = "_batches"
-DAY = "arrivalday"
+MONTH = "arrivalmonth"
 FILES_PER_BATCH = 200
 
 
@@ -44,14 +44,14 @@ def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def _committed(spark: SparkSession, target: str) -> list[str]:
     """The data folders of all committed batches that hold rows."""
     folder = f"{target}/{BATCHES}"
-    names = (files.read_text(spark, f"{folder}/{n}").strip() for n in files.list_names(spark, folder)
-             if files.has_content(spark, f"{folder}/{n}"))
-    return [f"{target}/{n}" for n in names if n != "-"]
+    if not files.list_names(spark, folder):
+        return []
+    return sorted(f"{target}/{r.value}" for r in spark.read.text(folder).where("value != '-'").collect())
 
 
 def _stored(spark: SparkSession, target: str) -> DataFrame | None:
     folders = _committed(spark, target)
-    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField(DAY, T.DateType())])
+    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField(MONTH, T.DateType())])
     return spark.read.schema(schema).option("basePath", target).parquet(*folders) if folders else None
 
 
@@ -61,17 +61,17 @@ def store_batch(batch: DataFrame, target: str, number: str) -> None:
     marker = f"{target}/{BATCHES}/{number}"
     if files.has_content(spark, marker):
         return
-    rows = batch.dropDuplicates().withColumn(DAY, F.to_date("loadedat"))
+    rows = batch.dropDuplicates().withColumn(MONTH, F.trunc("loadedat", "month"))
     stored = _stored(spark, target)
     if stored is not None:
-        days = rows.select(F.col(DAY).alias("day")).distinct()  # at most one row a day
-        known = stored.join(F.broadcast(days), F.col(DAY).eqNullSafe(F.col("day")), "left_semi").alias("known")
+        months = rows.select(F.col(MONTH).alias("month")).distinct()  # at most one row a month
+        known = stored.join(F.broadcast(months), F.col(MONTH).eqNullSafe(F.col("month")), "left_semi").alias("known")
         rows = rows.alias("new")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in batch.columns]
         rows = rows.join(known, same, "left_anti")
     name = f"batch={number}-{uuid.uuid4().hex}"
-    rows.write.partitionBy(DAY).parquet(f"{target}/{name}")
-    filled = any(n.startswith(f"{DAY}=") for n in files.list_names(spark, f"{target}/{name}"))
+    rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{target}/{name}")
+    filled = any(n.startswith(f"{MONTH}=") for n in files.list_names(spark, f"{target}/{name}"))
     files.create_once(spark, marker, name if filled else "-")
 
 
