@@ -62,11 +62,11 @@ def best_distance(masks: dict[str, int], length: int, text: str, most: int) -> t
 class LeakFinder:
     """Finds near copies of a block of items in one text after another."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float):
-        self.items, self.budget, self.masks = [], [], []
+    def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float, min_chars: int):
+        self.items, self.budget, self.masks, self.min_chars = [], [], [], min_chars
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, item in items:
-            k, errors = len(self.items), edit_budget(len(item), error_rate)
+            k, errors = len(self.items), edit_budget(len(item), error_rate) if len(item) >= min_chars else 0
             masks: dict[str, int] = {}
             for i, c in enumerate(item):
                 masks[c] = masks.get(c, 0) | 1 << i
@@ -93,6 +93,10 @@ class LeakFinder:
         for k, at in starts.items():
             item_id, item = self.items[k]
             errors = self.budget[k]
+            if len(item) < self.min_chars:
+                if any(text[max(0, i - 1):i] in " " and text[i + len(item):i + len(item) + 1] in " " for i in at):
+                    yield item_id, 0
+                continue
             if item in text:
                 yield item_id, 0
                 continue
@@ -107,16 +111,16 @@ class LeakFinder:
 
 
 @lru_cache(maxsize=2)
-def _finder(items: tuple[tuple[int, str], ...], error_rate: float) -> LeakFinder:
-    return LeakFinder(items, error_rate)
+def _finder(items: tuple[tuple[int, str], ...], error_rate: float, min_chars: int) -> LeakFinder:
+    return LeakFinder(items, error_rate, min_chars)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.06, min_chars: int = 40) -> DataFrame:
     """One row per document and benchmark item that it holds a near copy of: doc_id, item_id, edits.
 
-    ``error_rate``: edits allowed per character of the item. Items that are null or
-    shorter than ``min_chars`` (normalised) are too common to tell a leak and are not
-    looked for; repeated items are looked for once per item_id. Documents with null
+    ``error_rate``: edits allowed per character of the item. Items shorter than ``min_chars``
+    (normalised) are looked for without edits, between spaces or the ends of the text, since
+    near copies of them stand in many texts by chance. Items that are null or blank are not looked for; repeated items are looked for once per item_id. Documents with null
     or empty text hold none. Other columns are not read. Repeated doc_ids give a row each.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
@@ -126,11 +130,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.0
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        held = tuple(sorted((r.item_id, t) for r in rows if len(t := normalised(r.text)) >= min_chars))
+        held = tuple(sorted((r.item_id, t) for r in rows if (t := normalised(r.text))))
         known = docs.sparkSession.sparkContext.broadcast(held)
 
         def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            finder = _finder(known.value, error_rate)
+            finder = _finder(known.value, error_rate, min_chars)
             for batch in batches:
                 hits = [(i, item, edits) for i, text in enumerate(batch.column(1))
                         if text.is_valid for item, edits in finder.find(text.as_py())]

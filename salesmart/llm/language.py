@@ -1,6 +1,6 @@
 """Language identification with a bit-sliced Bloom filter of character n-grams.
 
-Each slot of the filter is a bit mask with one bit per language. The slots of an
+Each slot of the filter is a bit mask with one bit per language (several 64-bit words beyond 64 languages). The slots of an
 n-gram, combined by AND, give all languages that contain it in one look-up. A
 text goes to the language that holds most of its n-grams, after the number that
 the filter would report by chance is taken off.
@@ -28,7 +28,6 @@ LETTER = re.compile(r"[^\W\d_]")
 #: Odd multipliers that give the slots of an n-gram.
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 UNKNOWN = "und"
-MAX_LANGUAGES = 64
 DOCS_AT_ONCE = 512
 #: Bytes whose n-grams are formed at a time, so that long texts need little more memory than short ones.
 BLOCK_BYTES = 1 << 19
@@ -62,28 +61,31 @@ def text_ngrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
 @dataclass
 class LanguageFilter:
     languages: list[str]
-    masks: np.ndarray
+    masks: np.ndarray  # a row of slots for every 64 languages
     chance: np.ndarray  # share of absent n-grams that the filter reports, per language
 
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, held: np.ndarray) -> LanguageFilter:
-        """``held``: for each n-gram, the mask of the languages that contain it."""
+        """``held``: for each of the ``grams`` the index of a language that contains it."""
         size = 1 << max(10, int(16 * max(1, len(grams)) - 1).bit_length())
-        masks = np.zeros(size, np.uint64)
+        masks = np.zeros((len(languages) // 64 + 1, size), np.uint64)
+        bits = np.uint64(1) << (held % 64).astype(np.uint64)
         for slot in _slots(grams, size):
-            np.bitwise_or.at(masks, slot, held)
-        filled = [float(np.mean(masks >> np.uint64(i) & np.uint64(1))) for i in range(len(languages))]
+            np.bitwise_or.at(masks, (held // 64, slot), bits)
+        filled = [float(np.mean(masks[i // 64] >> np.uint64(i % 64) & np.uint64(1))) for i in range(len(languages))]
         return cls(languages, masks, np.array(filled) ** len(HASHES))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         total, hits = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
         for grams, text in text_ngrams(texts):
-            found = np.full(len(grams), ~np.uint64(0))
-            for slot in _slots(grams, len(self.masks)):
-                found &= self.masks[slot]
+            found = np.full((len(self.masks), len(grams)), ~np.uint64(0))
+            for slot in _slots(grams, self.masks.shape[1]):
+                found &= self.masks[:, slot]
             total += np.bincount(text, minlength=len(texts))
             for i in range(len(self.languages)):
-                hits[:, i] += np.bincount(text, found >> np.uint64(i) & np.uint64(1), len(texts))
+                hits[:, i] += np.bincount(text, found[i // 64] >> np.uint64(i % 64) & np.uint64(1), len(texts))
         share = (hits / np.maximum(total, 1)[:, None] - self.chance) / (1 - np.minimum(self.chance, 0.999))
         best = share.argmax(1)
         score = np.clip(share[np.arange(len(texts)), best], 0, 1)
@@ -101,6 +103,7 @@ def _slots(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
 def learn_languages(docs: DataFrame, *, min_share: float = 2e-5, rival: float = 4.0) -> LanguageFilter:
     """Learn from the ``text`` and ``lang`` of all rows; rows without either are passed over.
 
+    Without any such row there is no language to find, and every text will be ``und``.
     ``min_share``: the smallest share of a language's n-grams that counts as contained.
     ``rival``: an n-gram that is this many times as common in another language is not.
     """
@@ -132,10 +135,8 @@ def learn_languages(docs: DataFrame, *, min_share: float = 2e-5, rival: float =
     kept = (shares.where(F.col("share") >= min_share).join(commonest, "gram")
             .where(F.col("share") * rival > F.col("most")).select("lang", "gram").toPandas())
     languages = sorted(r.lang for r in totals.collect())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a mask has {MAX_LANGUAGES} bits")
-    bit = {lang: np.uint64(1 << i) for i, lang in enumerate(languages)}
-    return LanguageFilter.build(languages, kept["gram"].to_numpy(np.uint32), kept["lang"].map(bit).to_numpy(np.uint64))
+    index = {lang: i for i, lang in enumerate(languages)}
+    return LanguageFilter.build(languages, kept["gram"].to_numpy(np.uint32), kept["lang"].map(index).to_numpy(np.int64))
 
 
 def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,22 +150,20 @@ def predict_languages(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0. All rows and
     columns stay; columns named lang_pred or score are replaced.
     """
-    kept = docs.drop("lang_pred", "score")
     known = docs.sparkSession.sparkContext.broadcast(languages)
-    at = kept.columns.index("text")
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
-                part = batch.slice(start, DOCS_AT_ONCE)
-                langs, scores = known.value.predict(part.column(at).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                                 [*part.schema.names, "lang_pred", "score"])
-
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-
-    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return kept.mapInArrow(predict, schema)
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            langs, scores = [], []
+            for start in range(0, len(batch), DOCS_AT_ONCE):
+                found = known.value.predict(batch.slice(start, DOCS_AT_ONCE).to_pylist())
+                langs += found[0]
+                scores += found[1]
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    kept = docs.drop("lang_pred", "score")  # only the text leaves the JVM
+    return kept.select("*", predict("text").alias("found")).select(*(kept[c] for c in kept.columns), "found.lang_pred", "found.score")
 
 
 def fold(doc_id: Column) -> Column:

@@ -17,9 +17,9 @@ import os
 import re
 import struct
 import uuid
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,8 @@ BLOCK = 128
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
 LISTING = "_files.json"
-CACHE_ENTRIES = 1_000_000
+#: A task keeps up to twice so many words.
+KEPT_WORDS = 500_000
 #: A word of Latin letters, with the sign that may follow it.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 DOCS_AT_ONCE = 256
@@ -207,30 +208,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        ids = [list(map(self.known.get, words)) for words in split]
-        new = {w for words, own in zip(split, ids) if None in own for w, x in zip(words, own) if x is None}
-        if new:
-            found = self._look_up(new)
-            ids = [[found[w] if x is None else x for w, x in zip(words, own)] if None in own else own
-                   for words, own in zip(split, ids)]
-        return list(map(b"".join, ids))
-
-    def _look_up(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of new words; a plain word before a comma or full stop is looked up without it, in lower case."""
-        parts = {w: (m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else (w, "") for w in words}
-        new = list({x for pair in parts.values() for x in pair if x not in self.known})
-        found = {w: struct.pack(f"<{len(ids := e.ids)}I", *ids) for w, e in
-                 zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        known = ChainMap(self.known, found)
-        out = {w: known[a] + known[b] for w, (a, b) in parts.items()}
-        if len(self.known) < CACHE_ENTRIES:
-            self.known |= found
-            self.known |= out
-        return out
+        if len(self.known) > KEPT_WORDS:  # words not met since the last change are forgotten
+            self.known, self.older = {}, self.known
+        new = set(chain.from_iterable(split)).difference(self.known)
+        met = {w: x for w in new if (x := self.older.get(w)) is not None}
+        self.known |= met
+        self._look_up(new.difference(met))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _look_up(self, words: set[str]) -> None:
+        """Learn new words; a plain word before a comma or full stop is looked up without it, in lower case."""
+        parts = {w: (m[1].lower(), m[2]) for w in words if (m := PLAIN.fullmatch(w))}
+        new = list({x for pair in parts.values() for x in pair}.union(words.difference(parts)).difference(self.known))
+        self.known.update((w, struct.pack(f"<{len(ids := e.ids)}I", *ids)) for w, e in
+                          zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in parts.items())
 
 
 @lru_cache(maxsize=2)

@@ -14,18 +14,25 @@ parts of a document's sum are added up afterwards.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import open_store, small_or_shuffled, stored
+from salesmart.session import work_root
 
 ORDER = 5
 DOCS_AT_ONCE = 128
-#: About so many model entries go to the executors at a time.
+#: A task holds about so many model entries at a time.
 SHARD_ENTRIES = 4_000_000
+SENT_IDS = 4_000_000
+MODEL = pa.schema({"order": pa.int32(), "kind": pa.string(), "key": pa.int64(), "value": pa.float64()})
 
 
 def _byte_table() -> np.ndarray:
@@ -149,8 +156,8 @@ class Shard:
         return out
 
 
-def score(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """doc_id and ``perplexity`` per byte of each whole text; null for texts that are null or empty."""
+def _store_shards(model: DataFrame) -> tuple[str, list[list[int]]]:
+    """Write the model in parts of bounded size: their folder, and the bytes before the characters that each part predicts."""
     model = stored(model, "ngram-model")
     sizes = {r.before: r["count"] for r in model.groupBy("before").count().collect()}  # 257 rows at most
     shards, room = [[]], SHARD_ENTRIES
@@ -160,46 +167,84 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
             room = SHARD_ENTRIES
         shards[-1].append(before)
         room -= sizes.get(before, 0)
+    numbers = {before: [i] for i, own in enumerate(shards) for before in own} | {-1: list(range(len(shards)))}
+    number = F.create_map(*(F.lit(x) for before, own in numbers.items() for x in (before, own)))[F.col("before")]
+    path = work_root(model.sparkSession, "ngram-shards")
+    model.select("order", "kind", "key", "value", F.explode(number).alias("shard")).repartition("shard").write.partitionBy("shard").parquet(path)
+    return path, shards
+
+
+@lru_cache(maxsize=1)
+def _read_shard(path: str, number: int, before: tuple[int, ...]) -> Shard:
+    """A part of the model, kept for the process's next tasks."""
+    store, folder = open_store(path)
+    part = f"{folder}/shard={number}"
+    empty = store.get_file_info(part).type == arrow_fs.FileType.NotFound
+    table = MODEL.empty_table() if empty else dataset.dataset(part, MODEL, format="parquet", filesystem=store).to_table()
+    return Shard(table.to_pandas(), np.isin(np.arange(256), before))
+
+
+def repeated_words(text: str) -> float:
+    """The share of a text's words that repeat the word before."""
+    words = text.split()
+    return sum(map(eq, words, words[1:])) / max(1, len(words) - 1)
+
+
+def score(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """doc_id, ``perplexity`` per byte of each whole text, and its share of ``repeats``; null for texts that are null or empty.
+
+    The tasks read the model from the shared folder, one part of bounded size at a time.
+    """
+    path, shards = _store_shards(model)
     kind = docs.schema["doc_id"].dataType.simpleString()
     sums = None
-    for held in shards:
-        rows = model.where(F.col("before").isin([-1, *held])).select("order", "kind", "key", "value").toPandas()
-        shard = docs.sparkSession.sparkContext.broadcast(Shard(rows, np.isin(np.arange(256), held)))
-
-        def add(batches: Iterator[pa.RecordBatch], shard=shard) -> Iterator[pa.RecordBatch]:
+    for number, held in enumerate(shards):
+        def add(batches: Iterator[pa.RecordBatch], number=number, held=tuple(held)) -> Iterator[pa.RecordBatch]:
+            shard = _read_shard(path, number, held)
             for batch in batches:
                 for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                     part = batch.slice(at, DOCS_AT_ONCE)
-                    grams, text = character_ngrams(part.column(1).to_pylist())
-                    own = shard.value.before[grams >> 8 * (ORDER - 2) & 255]
+                    texts = part.column(1).to_pylist()
+                    grams, text = character_ngrams(texts)
+                    own = shard.before[grams >> 8 * (ORDER - 2) & 255]
                     unique, back = np.unique(grams[own], return_inverse=True)
-                    total = np.bincount(text[own], shard.value.log_probability(unique)[back], part.num_rows)
+                    total = np.bincount(text[own], shard.log_probability(unique)[back], part.num_rows)
+                    repeats = [0.0 if number else repeated_words(t or "") for t in texts]
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0), pa.array(total), pa.array(np.bincount(text[own], minlength=part.num_rows))], ["doc_id", "total", "n"])
+                        [part.column(0), pa.array(total), pa.array(np.bincount(text[own], minlength=part.num_rows)), pa.array(repeats)],
+                        ["doc_id", "total", "n", "repeats"])
 
-        part = docs.select("doc_id", "text").mapInArrow(add, f"doc_id {kind}, total double, n bigint")
+        part = docs.select("doc_id", "text").mapInArrow(add, f"doc_id {kind}, total double, n bigint, repeats double")
         sums = part if sums is None else sums.unionAll(part)
     if len(shards) > 1:
-        sums = sums.groupBy("doc_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-    return sums.select("doc_id", F.when(F.col("n") > 0, F.exp(-F.col("total") / F.col("n"))).alias("perplexity"))
+        sums = sums.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("total", "n", "repeats")))
+    return sums.select("doc_id", F.when(F.col("n") > 0, F.exp(-F.col("total") / F.col("n"))).alias("perplexity"),
+                       F.when(F.col("n") > 0, F.col("repeats")).alias("repeats"))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.995, slack: float = 1.3) -> DataFrame:
-    """doc_id, lang, ``perplexity``, the ``threshold`` of its language, and whether to ``keep`` the document.
+def judge_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.995, slack: float = 1.15, more_repeats: float = 0.05) -> DataFrame:
+    """doc_id, lang, ``perplexity``, ``repeats``, the language's ``threshold``, and whether to ``keep`` the document.
 
-    ``docs`` has doc_id, text and lang; ``trusted`` has the doc_id of those to learn from. A
-    language's threshold is ``slack`` times the ``quantile`` of its trusted documents'
-    perplexity; documents of a language without trusted ones (or with null) have that of all.
-    Texts that are null or empty have no perplexity and are not kept. A doc_id that
-    repeats stands for one document. Other columns are not read.
+    ``docs`` has doc_id, text and lang; ``trusted`` has the doc_id of documents known to be good. The model learns from
+    four fifths of them; the others set the limits of their language: ``slack`` times the ``quantile`` of their perplexity, and
+    the same quantile of their share of repeated neighbouring words plus ``more_repeats``, since text that repeats itself
+    is easy to predict. Languages without such documents (and null) have the limits of all; without any, nothing with a text is dropped.
+    Texts that are null or empty have no perplexity and are not kept. A doc_id that repeats stands for one
+    document. Other columns are not read.
     """
-    trusted = trusted.select("doc_id").distinct()
-    scored = stored(score(docs, train(docs.join(trusted, "doc_id", "left_semi"))), "perplexities")
+    trusted = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    held_back = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    # Ids are 8 bytes each; up to the bound they are sent to all executors, so that no text is shuffled.
+    learned = docs.join(small_or_shuffled(trusted.where(~held_back), SENT_IDS), "doc_id", "left_semi")
+    scored = score(docs.select("doc_id", "text"), train(learned))
+    scored = stored(scored.dropDuplicates(["doc_id"]), "perplexities")
     scored = scored.join(docs.select("doc_id", "lang").dropDuplicates(["doc_id"]), "doc_id", "left")
-    cut = F.percentile_approx("perplexity", quantile, 10_000) * slack
-    known = scored.join(trusted, "doc_id", "left_semi").where("perplexity IS NOT NULL")
-    by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(cut.alias("own"))
-    overall = known.agg(cut.alias("overall"))
-    return (scored.join(by_language, "lang", "left").crossJoin(F.broadcast(overall))
-            .select("doc_id", "lang", "perplexity", F.coalesce("own", "overall").alias("threshold"))
-            .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))))
+    limits = [(F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"),
+              (F.percentile_approx("repeats", quantile, 10_000) + more_repeats).alias("most_repeats")]
+    known = stored(scored.where(held_back).join(trusted, "doc_id", "left_semi").where("perplexity IS NOT NULL"), "trusted-perplexities")
+    overall = known.agg(*limits).first()
+    own = known.where("lang IS NOT NULL").groupBy("lang").agg(*limits)  # one row a language
+    found = [F.coalesce(F.col(c), F.lit(overall[c]), F.lit(float("inf"))).alias(c) for c in ("threshold", "most_repeats")]
+    return (scored.join(F.broadcast(own), "lang", "left").select("doc_id", "lang", "perplexity", "repeats", *found)
+            .withColumn("keep", F.coalesce((F.col("perplexity") <= F.col("threshold")) & (F.col("repeats") <= F.col("most_repeats")), F.lit(False)))
+            .drop("most_repeats"))

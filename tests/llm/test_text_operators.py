@@ -205,3 +205,23 @@ def test_unquoted_values_behind_names_are_covered_whole():
                 spans = secret_scan.find_secrets(f"export PRIVATE_KEY={key} # made up", allow)
                 assert any(a <= 19 and b >= 19 + size for _, a, b in spans), key
         assert alone > 480, alphabet
+
+
+def test_languages_without_labels_and_beyond_one_mask_word(spark, odd):
+    nothing = language.learn_languages(odd.withColumn("lang", odd["lang"].substr(9, 1)).where("lang != ''"))
+    rows = language.predict_languages(odd, nothing).collect()
+    assert len(rows) == len(ODD) and {(r.lang_pred, r.score) for r in rows} == {("und", 0.0)}
+    rng = random.Random(9)
+    words = {f"l{i:03}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(20)] for i in range(130)}
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(own, k=40)), lang, "x") for lang, own in words.items() for i in range(3)], SCHEMA)
+    found = language.predict_languages(docs, language.learn_languages(docs))
+    assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score"]
+    assert found.where("lang_pred = lang").count() == 390
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "What is  two plus two?"), (2, "red fox"), (3, " "), (4, None)], "item_id bigint, text string")
+    texts = ["so: what is two\nplus two? yes", "what is two plus twoo?", "RED FOX", "a red foxes", "tired fox red fox.", "the red fox ran"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {(r.doc_id, r.item_id, r.edits) for r in contamination.find_leaks(docs, benchmark).collect()} == {(0, 1, 0), (2, 2, 0), (5, 2, 0)}
+    assert contamination.find_leaks(docs.limit(0), benchmark).count() == 0
