@@ -74,16 +74,21 @@ def ensure_namespace(spark: SparkSession, root: str, namespace: str) -> bool:
 
 def table_state(spark: SparkSession, table: StoredTable) -> str:
     """'complete', 'partial' or 'absent'."""
-    if files.has_content(spark, table.marker):
+    if committed_folders(spark, table):
         return "complete"
     if files.exists(spark, table.folder):
         return "partial"
     return "absent"
 
 
+def committed_folders(spark: SparkSession, table: StoredTable) -> list[str]:
+    """The names of the data folders that were committed, the current one last."""
+    first = [files.read_text(spark, table.marker).strip()] if files.has_content(spark, table.marker) else []
+    return first + [data for _, data in versions.all_versions(spark, table.folder)]
+
+
 def _data_folder(spark: SparkSession, table: StoredTable) -> str:
-    latest = versions.current_version(spark, table.folder)
-    return f"{table.folder}/{latest[1] if latest else files.read_text(spark, table.marker).strip()}"
+    return f"{table.folder}/{committed_folders(spark, table)[-1]}"
 
 
 def register_table(spark: SparkSession, table: StoredTable) -> bool:
@@ -122,6 +127,8 @@ def write_if_absent(df: DataFrame, root: str, namespace: str, name: str) -> tupl
     data_name = f"data-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{table.folder}/{data_name}")
     created = files.create_once(spark, table.marker, data_name)
+    if not created and table_state(spark, table) != "complete":  # an empty marker keeps its place; the table starts with a version
+        created = files.create_once(spark, f"{table.folder}/{versions.VERSIONS}/1", data_name)
     return created, read_stored(spark, table)
 
 

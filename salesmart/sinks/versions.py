@@ -28,15 +28,17 @@ def _folder(path: str) -> str:
     return f"{path.rstrip('/')}/{VERSIONS}"
 
 
+def all_versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(number, data folder) of each committed version, in order."""
+    names = (name for name in files.list_names(spark, _folder(path)) if name.isdigit())
+    found = ((int(name), files.read_text(spark, f"{_folder(path)}/{name}").strip()) for name in names)
+    return sorted((number, data) for number, data in found if data)
+
+
 def current_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """(number, data folder) of the latest committed version, or None."""
-    found = []
-    for name in files.list_names(spark, _folder(path)):
-        if name.isdigit():
-            data = files.read_text(spark, f"{_folder(path)}/{name}").strip()
-            if data:
-                found.append((int(name), data))
-    return max(found) if found else None
+    found = all_versions(spark, path)
+    return found[-1] if found else None
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
