@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from salesmart import mart, mart_refresh
 from salesmart.plans import (
-    analytics, approximate, baskets, clean_star, customer_changes, customers, forecast, lifecycle, lookups, quality, recommendations,
-    reports, residence, summaries)
+    analytics, approximate, baskets, clean_star, customer_changes, customers, forecast, lifecycle, lookups, price_effects, quality,
+    recommendations, reports, residence, same_person, sequences, summaries)
 from salesmart.session import work_root
 from salesmart.sinks import incremental, partitioned, versions
 from salesmart.sinks.tables import ensure_namespace, write_if_absent
 from salesmart.sources import calendar, order_tables
 from salesmart.sources.star import CUSTOMER, FACT, FACT_SCHEMA, load_star, read_table, require_arrival, star_row_counts, table_path
-from salesmart.streaming import daily, ingest
+from salesmart.streaming import daily, ingest, sessions
 
 
 def _star(spark: SparkSession, source: str):
@@ -459,3 +459,32 @@ def run_category_buyer_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 def run_repurchase_survival(spark: SparkSession, source: str) -> DataFrame:
     return lifecycle.repurchase_survival(_star(spark, source))
+
+
+def run_same_person_customers(spark: SparkSession, source: str) -> DataFrame:
+    return same_person.same_person_customers(_star(spark, source))
+
+
+def run_purchase_sequences(spark: SparkSession, source: str) -> DataFrame:
+    return sequences.purchase_sequences(_star(spark, source))
+
+
+def run_stream_user_sessions(spark: SparkSession, source: str) -> DataFrame:
+    root = work_root(spark, "sessions")
+    stream = sessions.read_event_stream(spark, f"{source}/events.parquet")
+    sessions.start_sessions(stream, f"{root}/events", f"{root}/_checkpoint").awaitTermination()
+    return sessions.user_sessions(spark, f"{root}/events")
+
+
+def run_late_arrival_restatement(spark: SparkSession, source: str) -> DataFrame:
+    star = _star(spark, source)
+    require_arrival(star.fact)
+    return price_effects.late_arrival_restatement(star)
+
+
+def run_price_realisation_by_product(spark: SparkSession, source: str) -> DataFrame:
+    return price_effects.price_realisation_by_product(_star(spark, source))
+
+
+def run_sales_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    return price_effects.sales_change_drivers(_star(spark, source))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from salesmart.session import work_root
+
 
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder, with its lineage cut.
@@ -16,3 +18,14 @@ def materialised(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def stored_step(df: DataFrame) -> DataFrame:
+    """``df`` written as a table of its own under the shared checkpoint folder and read back.
+
+    For loops: a checkpoint keeps the size that Spark expected of its plan, and these estimates multiply with
+    every join of a further round. A table that was read back has the size of its files.
+    """
+    path = work_root(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
