@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from salesmart.operators import tasks
 from salesmart.plans import analytics, baskets, customers, lookups, quality, reports, summaries
 from salesmart.sources import load_star
 
@@ -58,3 +59,16 @@ def test_top_product_reads_the_fact_once(star):
     scans = [line for line in text.splitlines() if "Scan parquet" in line and "factsalesorder" in line]
     reused = text.count("ReusedExchange")
     assert len(scans) - reused <= 1
+
+
+#: Reports that group the fact by keys nearly as many as its rows.
+WIDE_GROUPS = [quality.column_profile]
+
+
+@pytest.mark.parametrize("report", WIDE_GROUPS, ids=[r.__name__ for r in WIDE_GROUPS])
+def test_larger_tables_are_dealt_to_more_tasks(star, report, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(type(star.fact), "repartition", lambda df, n, *keys, deal=type(star.fact).repartition: seen.append(n) or deal(df, n, *keys))
+    text = plan(report(star))
+    assert max(seen) > star.fact.count() // 200 and "Expand" not in text
