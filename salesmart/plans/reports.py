@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_calendar, join_on_key
+from salesmart.operators.tasks import task_count
 from salesmart.sources.star import Star
 
 KEY = "salesorderdatekey"
@@ -213,13 +214,14 @@ GROUP BY d.weekdayname
 def top_category_by_orders(star: Star, n: int = 1) -> DataFrame:
     """The ``n`` categories present in the most distinct orders; ties by name, null last.
 
-    Distinct (product, order) pairs are formed before the product join, so the
-    join sees each pair once; the distinct count is exact.
+    The lines take their category first and are then dealt by order, so that each
+    task finds the categories of its own orders; the count is exact.
     """
-    pairs = _known(star.fact, "productkey").select("productkey", "salesorderkey").distinct()
-    joined = join_on_key(pairs, star.product, "productkey", ["category"])
-    return (joined.groupBy("category")
-            .agg(F.count_distinct("salesorderkey").alias("orders"))
+    lines = _known(star.fact, "productkey").select("productkey", "salesorderkey")
+    categories = star.product.select("productkey", "category").distinct()
+    joined = join_on_key(lines, categories, "productkey", ["category"]).select("salesorderkey", "category")
+    return (joined.repartition(task_count(star.fact), "salesorderkey").distinct().groupBy("category")
+            .agg(F.count("salesorderkey").alias("orders"))
             .orderBy(F.col("orders").desc(), F.col("category").asc_nulls_last())
             .limit(int(n)))
 
