@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.numeric import rounded_percentage
 from salesmart.functions.text import strip_space
 from salesmart.operators.joins import join_calendar, join_on_key
+from salesmart.operators.tasks import task_count
 from salesmart.plans import sqltext as sq
 from salesmart.sources.star import Star
 
@@ -261,11 +262,12 @@ GROUP BY p.category
 def basket_size_distribution(star: Star) -> DataFrame:
     """How many orders hold 0, 1, 2, ... distinct products, with their share of all orders.
 
-    Two grouped aggregations: distinct products per order (split across tasks
-    on (order, product) first), then orders per size. The total is summed over the
+    The lines are shuffled once, by order; each task then finds the products of
+    its orders and counts the orders per size. The total is summed over the
     result, which has one row per size.
     """
-    sizes = star.fact.groupBy("salesorderkey").agg(F.count_distinct("productkey").alias("products"))
+    lines = star.fact.select("salesorderkey", "productkey").repartition(task_count(star.fact), "salesorderkey")
+    sizes = lines.distinct().groupBy("salesorderkey").agg(F.count("productkey").alias("products"))
     counts = sizes.groupBy("products").agg(F.count(F.lit(1)).alias("orders"))
     total = F.sum("orders").over(Window.partitionBy())
     return counts.withColumn("share", (F.col("orders") / total).cast("double"))
