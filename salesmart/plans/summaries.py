@@ -35,16 +35,17 @@ def order_summary(star: Star) -> DataFrame:
     """One row per sales order: lines, distinct products, units, amount, customers and date range.
 
     Every fact row counts, repeats included; date keys are reported as they
-    are, real dates or not. The two distinct counts are planned by Spark as an
-    expand-and-aggregate on (order, value), which also spreads an order with
-    very many lines over many tasks.
+    are, real dates or not. The lines are shuffled once, by order. The products
+    and customers of an order are few and are held as sets; a distinct count
+    would copy every line twice.
     """
-    return (star.fact.groupBy("salesorderkey").agg(
+    lines = star.fact.select("salesorderkey", "productkey", "customerkey", "quantity", "salestotal", KEY)
+    return (lines.repartition(task_count(star.fact), "salesorderkey").groupBy("salesorderkey").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("productkey").alias("distinct_products"),
+        F.size(F.collect_set("productkey")).cast("bigint").alias("distinct_products"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("salestotal").cast("decimal(28,2)").alias("order_total"),
-        F.count_distinct("customerkey").alias("customer_count"),
+        F.size(F.collect_set("customerkey")).cast("bigint").alias("customer_count"),
         F.min(KEY).alias("first_datekey"),
         F.max(KEY).alias("last_datekey")))
 
