@@ -130,17 +130,24 @@ FROM m
 def sales_by_country_month(star: Star) -> DataFrame:
     """Lines, distinct customers and sales per trimmed customer country, year and month.
 
-    The fact is reduced to one row per customer and day before it meets the
-    customer table, so the join shuffles far fewer rows than the fact holds.
+    The fact is reduced to one row per customer and month before it meets the
+    customer table, which is reduced to one row per customer and country. Each
+    customer then has one row in a country's month, so plain counts and sums
+    are enough and no distinct values are held.
     """
-    daily = _by_day(star.fact.where(F.col("customerkey").isNotNull()), "customerkey")
-    joined = join_on_key(daily, star.customer, "customerkey",
-                         [strip_space(F.col("countryregion")).alias("countryregion")])
-    joined = join_calendar(joined, star.date, ["year", "month"])
-    return (joined.groupBy("countryregion", "year", "month").agg(
-        F.sum("_lines").cast("bigint").alias("line_count"),
-        F.count_distinct("customerkey").alias("customers"),
-        _sales().alias("sales_total")))
+    lines = join_calendar(star.fact.where(F.col("customerkey").isNotNull()).select("customerkey", "salestotal", KEY),
+                          star.date, ["year", "month"])
+    month = ["customerkey", "year", "month"]
+    monthly = lines.repartition(task_count(star.fact), *month).groupBy(*month).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("salestotal").alias("_sales"), F.count("salestotal").alias("_n"))
+    homes = (star.customer.groupBy("customerkey", strip_space(F.col("countryregion")).alias("countryregion"))
+             .agg(F.count(F.lit(1)).alias("_copies")))
+    copies = F.col("_copies").cast("decimal(10,0)")
+    return (join_on_key(monthly, homes, "customerkey", ["countryregion", "_copies"])
+            .groupBy("countryregion", "year", "month").agg(
+                F.sum(F.col("_lines") * F.col("_copies")).cast("bigint").alias("line_count"),
+                F.count(F.lit(1)).alias("customers"),
+                F.when(F.sum("_n") > 0, F.sum(F.col("_sales") * copies)).cast("decimal(28,2)").alias("sales_total")))
 
 
 _TRIM = r"'^\s+|\s+$'"

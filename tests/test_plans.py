@@ -62,7 +62,7 @@ def test_top_product_reads_the_fact_once(star):
 
 
 #: Reports that group the fact by keys nearly as many as its rows.
-WIDE_GROUPS = [quality.column_profile, reports.top_category_by_orders, summaries.basket_size_distribution, summaries.order_summary]
+WIDE_GROUPS = [quality.column_profile, reports.top_category_by_orders, summaries.basket_size_distribution, summaries.order_summary, summaries.sales_by_country_month]
 
 
 @pytest.mark.parametrize("report", WIDE_GROUPS, ids=[r.__name__ for r in WIDE_GROUPS])
