@@ -21,24 +21,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.operators.tasks import ROWS_PER_TASK, tasks_for
 from salesmart.sinks import files
 from salesmart.sources.star import FACT_SCHEMA
 
 BATCHES = "_batches"
 MONTH = "arrivalmonth"
-FILES_PER_BATCH = 200
+#: Each batch is compared with what is stored, so many small batches would read and shuffle the table many times.
+BYTES_PER_BATCH = 64 << 30
 
 
-def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The fact files under ``path`` as a stream, with the declared fact schema.
 
+    A micro-batch takes ``max_files_per_trigger`` files, or as many as hold ``BYTES_PER_BATCH``.
+
     ``path`` is a folder that new files arrive in, or a single file; the file
     source only watches folders and patterns, so a file is watched as a
     pattern matching just itself.
     """
     if files.exists(spark, path) and not files.is_dir(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(FACT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(FACT_SCHEMA).option(*limit).parquet(path)
 
 
 def _committed(spark: SparkSession, target: str) -> list[str]:
@@ -61,16 +66,21 @@ def store_batch(batch: DataFrame, target: str, number: str) -> None:
     marker = f"{target}/{BATCHES}/{number}"
     if files.has_content(spark, marker):
         return
-    rows = batch.dropDuplicates().withColumn(MONTH, F.trunc("loadedat", "month"))
+    rows = batch.withColumn(MONTH, F.trunc("loadedat", "month"))
+    sizes = rows.groupBy(F.col(MONTH).alias("month")).count().collect()  # at most one row a month
+    months = F.broadcast(spark.createDataFrame([(r["month"], 1 + r["count"] // ROWS_PER_TASK) for r in sizes], "month date, parts bigint"))
     stored = _stored(spark, target)
     if stored is not None:
-        months = rows.select(F.col(MONTH).alias("month")).distinct()  # at most one row a month
-        known = stored.join(F.broadcast(months), F.col(MONTH).eqNullSafe(F.col("month")), "left_semi").alias("known")
+        known = stored.join(months, F.col(MONTH).eqNullSafe(F.col("month")), "left_semi").alias("known")
         rows = rows.alias("new")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in batch.columns]
         rows = rows.join(known, same, "left_anti")
     name = f"batch={number}-{uuid.uuid4().hex}"
-    rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{target}/{name}")
+    # Copies share a month and a part of it, so one shuffle serves to find them and to write few files.
+    part = F.pmod(F.xxhash64(*batch.columns), F.col("parts")).alias("part")
+    dealt = (rows.join(months, F.col(MONTH).eqNullSafe(F.col("month"))).select(*batch.columns, MONTH, part)
+             .repartition(tasks_for(spark, sum(r["count"] for r in sizes)), MONTH, "part"))
+    dealt.distinct().drop("part").write.partitionBy(MONTH).parquet(f"{target}/{name}")
     filled = any(n.startswith(f"{MONTH}=") for n in files.list_names(spark, f"{target}/{name}"))
     files.create_once(spark, marker, name if filled else "-")
 

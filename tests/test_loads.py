@@ -130,3 +130,12 @@ def test_daily_cutoff_counts_late_lines_apart(spark, scratch_dir):
         dt.date(2024, 3, 1): (4, Decimal("20.00"), 0),
         dt.date(2024, 3, 2): (2, Decimal("7.25"), 1),
     }
+
+
+def test_stream_ingest_takes_many_small_files_in_one_batch(spark, scratch_dir):
+    lines = spark.range(210).selectExpr("id AS salesorderkey", "20240301 AS salesorderdatekey", "id AS productkey", "id AS customerkey",
+                                        "1 AS quantity", "CAST(1 AS decimal(18,2)) AS salestotal", "timestamp_seconds(1709251200 + id) AS loadedat")
+    lines.repartitionByRange(210, "salesorderkey").write.parquet(f"{scratch_dir}/landing")
+    ingest.start_ingest(ingest.read_fact_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    assert spark.read.text(f"{scratch_dir}/out/{ingest.BATCHES}").count() == 1
+    assert ingest.read_ingested(spark, f"{scratch_dir}/out").count() == 210
