@@ -140,3 +140,12 @@ def test_lifetime_value_of_few_customers(spark):
     assert float(rows[2].sales_to_date) == 0 and all(r.projected_sales >= 0 for r in rows.values())
     assert lifecycle.customer_lifetime_value(star, dt.date(2020, 1, 1)).count() == 0
     assert recommendations.recommend_products(star, as_of=dt.date(2020, 1, 1)).count() == 0
+
+
+def test_most_bought_others_are_found_without_listing_owned_products(spark):
+    ranked = spark.createDataFrame([(100 + p, 50 - p, p) for p in range(1, 8)], "productkey bigint, n bigint, place bigint")
+    owned = spark.createDataFrame([(1, 101), (1, 103), (1, 104), (2, 107), (3, 102), *((4, 100 + p) for p in range(1, 7))], "customerkey bigint, productkey bigint")
+    found = {}
+    for r in recommendations.most_bought_others(owned, ranked, 3).collect():
+        found.setdefault(r.customerkey, set()).add(r.productkey)
+    assert found == {1: {102, 105, 106}, 2: {101, 102, 103}, 3: {101, 103, 104}, 4: {107}}
