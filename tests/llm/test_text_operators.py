@@ -84,6 +84,22 @@ def test_token_files_in_document_order(spark, odd, scratch_dir):
     assert packed_ids.read_token_ids(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_new_words_are_looked_up_together():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packed_ids.WordTokenizer(open(path, encoding="utf-8").read())
+    library, seen = words.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Counted()
+    text = " ".join(a + b + c + end for a in ("Wor", "éa", "tion") for b in ("ßu", "re", "anth") for c in ("", "EL", "ou") for end in ("", ".", "***", "?!"))
+    assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(seen) <= 4  # the signs alone; 27 words in four spellings go in one text
+
+
 def test_archives_round_trip_and_skip_payloads(spark, scratch_dir):
     pages = [(1, "http://a/ x", "same"), (2, None, "same"), (3, "http://b", None), (4, "http://c", ""), (5, "http://d", "WARC/1.0\r\n\r\n é")]
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
