@@ -6,6 +6,7 @@ All texts and vectors here are made up for the tests.
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -79,6 +80,19 @@ def test_compact_windows_cover_every_long_stretch_once():
             assert held == [start + int(hashes[start:end].argmin())]
 
 
+def test_window_keys_of_many_texts_are_those_of_each_stretch():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, top, n).astype(np.uint64) for n, top in ((90, 1 << 62), (0, 2), (29, 9), (30, 1 << 62), (200, 12), (75, 1 << 62))]
+    found = set(zip(*(x.tolist() for x in passages.window_keys(texts, 30, 2))))
+    wanted = set()
+    for row, text in enumerate(texts):
+        for start in range(len(text) - 29):
+            stretch = text[start:start + 30]
+            smallest = {i: stretch[[(stretch * factor).argmin()]] for i, factor in enumerate(passages.HASHES)}
+            wanted |= {(int(passages.group_keys(smallest, hashes)[0]), row) for hashes in combinations(smallest, 2)}
+    assert found == wanted
+
+
 def test_shared_passages_are_found(spark):
     rng = random.Random(6)
     passage = _words(rng, 55)
