@@ -100,6 +100,14 @@ def test_new_words_are_looked_up_together():
     assert len(seen) <= 4  # the signs alone; 27 words in four spellings go in one text
 
 
+def test_spellings_of_a_word_are_kept_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packed_ids.WordTokenizer(open(path, encoding="utf-8").read())
+    text = "Éclair éclair, ÉCLAIR?! éclair. 'éclair' éclair2, e\u0301clair. !?"
+    assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {w for w in words.known if w.strip(",.?!").lower() == "éclair"} == {"éclair"}
+
+
 def test_archives_round_trip_and_skip_payloads(spark, scratch_dir):
     pages = [(1, "http://a/ x", "same"), (2, None, "same"), (3, "http://b", None), (4, "http://c", ""), (5, "http://d", "WARC/1.0\r\n\r\n é")]
     df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
