@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -56,6 +57,19 @@ def test_encoding_odd_rows(odd, byte_vocabulary):
     assert bpe.encode_texts(odd.limit(0), byte_vocabulary).count() == 0
 
 
+def test_processes_keep_no_words_between_tasks(spark, odd, byte_vocabulary):
+    assert bpe.encode_texts(odd, byte_vocabulary).count() == len(ODD)
+    with open(byte_vocabulary, encoding="utf-8") as f:
+        vocabulary = f.read()
+
+    def kept(batches):
+        codec = bpe.codec_of(vocabulary)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(codec.words) + len(codec.chunks)] * batch.num_rows, pa.int64())], ["kept"])
+
+    assert {r.kept for r in spark.range(64, numPartitions=16).mapInArrow(kept, "kept bigint").collect()} == {0}
+
+
 def test_packing_round_trip():
     rng = np.random.default_rng(2)
     for n in (0, 1, 127, 128, 129, 5000):
