@@ -132,3 +132,33 @@ def test_every_copy_of_a_passage_within_a_document_is_listed(spark):
         docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
         starts = {r.start_word for r in passages.repeated_passages(docs).where(f"doc_id = {texts.index(twice)}").collect()}
         assert {90, 220} <= starts
+
+
+def test_documents_that_share_a_changed_passage_are_of_one_class(spark):
+    rng = random.Random(9)
+    texts = [[*_words(rng, 30), *_words(rng, 60), *_words(rng, 30)] for _ in range(3)]
+    for _ in range(12):  # copies with changes of their own, and then copies of these
+        line = _words(rng, 60)
+        for _ in range(10):
+            line = list(line)
+            for at in rng.sample(range(60), rng.randrange(1, 3)):
+                line[at] = _words(rng, 1)[0]
+            texts.append([*_words(rng, 20), *line, *_words(rng, 20)])
+    rng.shuffle(texts)
+    sequences = [passages.shingle_hashes(passages.word_hashes([" ".join(t)])[0]) for t in texts]
+    wanted = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if passages.common_stretches(sequences[a], sequences[b], 46, 0.75):
+            low, high = sorted((wanted[a], wanted[b]))
+            wanted = [low if c == high else c for c in wanted]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.class_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(i, c) for i, c in enumerate(wanted) if wanted.count(c) > 1}
+
+
+def test_first_shingles_of_every_stretch_are_found():
+    rng = np.random.default_rng(10)
+    for n in (46, 47, 50, 131, 30):
+        text = rng.permutation(1 << 12)[:n].astype(np.uint64)
+        wanted = {int(x) for at in range(n - 45) for x in np.sort(text[at:at + 46])[:12]}
+        assert wanted <= set(passages.first_shingles(text, text, 46, 12).tolist())
