dedupe_fact_lines: count the removed copies while the distinct lines are written

Symptom: the order lines were read, shuffled and grouped a second time only to count the copies left out.
Evidence: for 8.1 million lines the job read 24140511 rows and shuffled 481 MB in 336 CPU seconds a GB; its plans held three exchanges.
Fix: the grouping that drops copies also counts them, and the tasks that write its rows add up both numbers, so the count needs no job over the lines.
Effect: at 1 GB of input CPU 772 -> 621 s, shuffle 5.01 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.11 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3687 -> 2579 s, shuffle 30.09 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 26.09 -> 19.33 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 845 -> 608 s, shuffle 4.92 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.06 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import mart, mart_refresh
@@ -198,9 +198,10 @@ def run_quarantine_invalid_date_keys(spark: SparkSession, source: str) -> DataFr
 
 def run_dedupe_fact_lines(spark: SparkSession, source: str) -> DataFrame:
     """Store each distinct fact row once, and the number of copies left out."""
-    star = _star(spark, source)
-    return store_cleaned(work_root(spark, "quality"), {
-        "factsalesorder": quality.dedupe_fact_lines(star), "copies_removed": quality.copies_removed(star)})
+    star, root, counted = _star(spark, source), work_root(spark, "quality"), Observation()
+    lines = store_cleaned(root, {"factsalesorder": quality.dedupe_fact_lines(star, counted)})
+    store_cleaned(root, {"copies_removed": quality.copies_removed(star, counted)})
+    return lines
 
 
 def run_conform_products(spark: SparkSession, source: str) -> DataFrame:

@@ -6,17 +6,19 @@ from __future__ import annotations
 import datetime as dt
 import unicodedata
 from collections import Counter, defaultdict
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import fold_case
 from salesmart.plans import analytics, customer_changes, quality
 from salesmart.sources import StarSchemaError, load_star
-from salesmart.sources.star import require_arrival, star_from_frames
+from salesmart.sources.star import FACT_SCHEMA, require_arrival, star_from_frames
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +184,18 @@ def test_reports_run_without_arrival_times(spark, data_dir):
     assert analytics.top_product_per_year(plain).collect() == analytics.top_product_per_year(star).collect()
     with pytest.raises(StarSchemaError, match="loadedat"):
         require_arrival(plain.fact)
+
+
+def test_copies_are_counted_while_the_lines_are_written(spark, odd, scratch_dir):
+    arrival = dt.datetime(2025, 1, 1)
+    line, odd_line = (1, 20240105, 7, 3, 2, Decimal("4.50"), arrival), (2, None, None, None, None, None, arrival)
+    for name, rows, expected in (("lines", [line, line, odd_line, odd_line, odd_line, (1, 20240105, 7, 4, 2, Decimal("4.50"), arrival)], (6, 3, 3)),
+                                 ("none", [], (None, 0, None))):
+        star = replace(odd, fact=spark.createDataFrame(rows, FACT_SCHEMA))
+        counted = Observation()
+        quality.dedupe_fact_lines(star, counted).write.parquet(f"{scratch_dir}/{name}")
+        stored = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert Counter(map(tuple, stored.collect())) == Counter(set(rows)) and stored.columns == star.fact.columns
+        counts = quality.copies_removed(star, counted)
+        assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()  # the lines are not grouped again
+        assert [tuple(r) for r in counts.collect()] == [tuple(r) for r in quality.copies_removed(star).collect()] == [expected]
