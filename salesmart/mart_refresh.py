@@ -52,12 +52,11 @@ REFRESHED = (
 )
 
 
-def refresh_table(star: Star, new: DataFrame, table: StoredTable, rows_of: Callable[[Star], DataFrame],
-                  key: Sequence[str], touched: Callable[[Star, DataFrame], tuple[Star, DataFrame]]) -> tuple[int, int, int]:
-    """Refresh one stored table for the lines ``new``; returns its rows after that, rows added and rows changed."""
-    spark = star.fact.sparkSession
+def refresh_table(part: Star, groups: DataFrame, table: StoredTable, rows_of: Callable[[Star], DataFrame],
+                  key: Sequence[str]) -> tuple[int, int, int]:
+    """Refresh the ``groups`` of one stored table from ``part``, the star with all their lines; returns its rows after that, rows added and rows changed."""
+    spark = part.fact.sparkSession
     old = read_stored(spark, table)
-    part, groups = touched(star, new)
     fresh = materialised(rows_of(part).select(old.columns))
     values = [c for c in old.columns if c not in key]
     compared = fresh.alias("new").join(only(old, groups).withColumn("_held", F.lit(True)).alias("old"), _same("new", "old", key), "left")
@@ -78,8 +77,10 @@ def refresh_sales_mart(spark: SparkSession, star: Star, root: str, since: dt.dat
     a refresh that stopped can be run again with the same ``since``, and one without new lines writes nothing.
     Columns: table_name, row_count, rows_added, rows_changed.
     """
-    new = require_arrival(star.fact).where(F.col("loadedat") >= F.lit(since))
+    # Read once for their keys, which are all that the touched groups depend on.
+    new = materialised(require_arrival(star.fact).where(F.col("loadedat") >= F.lit(since)).select("productkey", "customerkey"))
+    parts = {touched: touched(star, new) for touched in dict.fromkeys(touched for _, touched in REFRESHED)}
     summary = []
     for (name, rows_of), (key, touched) in zip(tables.plan(), REFRESHED):
-        summary.append((name, *refresh_table(star, new, StoredTable(root, namespace, name), rows_of, key, touched)))
+        summary.append((name, *refresh_table(*parts[touched], StoredTable(root, namespace, name), rows_of, key)))
     return spark.createDataFrame(summary, "table_name string, row_count bigint, rows_added bigint, rows_changed bigint")

@@ -54,3 +54,12 @@ def test_refreshed_mart_equals_a_new_build(spark, data_dir, scratch_dir):
             len(now), len(now.keys() - was.keys()), sum(r != was[k] for k, r in now.items() if k in was))
     again = mart_refresh.refresh_sales_mart(spark, star, scratch_dir, since, "kept").collect()
     assert all((r.rows_added, r.rows_changed) == (0, 0) for r in again)
+
+
+def test_refresh_reads_new_lines_once(spark, data_dir, scratch_dir, monkeypatch):
+    star, since = load_star(spark, f"{data_dir}/sf0.001"), dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    mart.build_sales_mart(spark, star, scratch_dir, "kept")
+    plans, kept = [], mart_refresh.materialised
+    monkeypatch.setattr(mart_refresh, "materialised", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df))
+    mart_refresh.refresh_sales_mart(spark, star, scratch_dir, since, "kept")
+    assert sum("loadedat" in plan for plan in plans) == 1
